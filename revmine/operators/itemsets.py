@@ -252,10 +252,12 @@ def apriori_triple_candidates(pairs: DataFrame) -> DataFrame:
            .groupBy("v").agg(F.count(F.lit(1)).alias("d")))
     ea = (e.join(deg.withColumnRenamed("v", "a").withColumnRenamed("d", "da"), "a")
           .join(deg.withColumnRenamed("v", "b").withColumnRenamed("d", "db"), "b"))
-    a_first = F.struct("da", "a") < F.struct("db", "b")
+    rank_a = F.struct(F.col("da").alias("d"), F.col("a").alias("v"))
+    rank_b = F.struct(F.col("db").alias("d"), F.col("b").alias("v"))
+    a_first = rank_a < rank_b
     out = ea.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("src"),
                     F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("dst"),
-                    F.when(a_first, F.struct("db", "b")).otherwise(F.struct("da", "a")).alias("rk"))
+                    F.when(a_first, rank_b).otherwise(rank_a).alias("rk"))
     w1 = out.select("src", F.col("dst").alias("x"), F.col("rk").alias("rx"))
     w2 = out.select("src", F.col("dst").alias("y"), F.col("rk").alias("ry"))
     wedges = w1.join(w2, "src").where(F.col("rx") < F.col("ry"))
