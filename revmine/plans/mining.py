@@ -271,3 +271,16 @@ pr AS (SELECT x.business_id AS business_a, y.business_id AS business_b, count(*)
        GROUP BY 1, 2 HAVING count(*) >= 8)
 SELECT business_a, business_b, n_common, n_common / (sa.n + sb.n - n_common) AS jaccard
 FROM pr JOIN sz sa ON sa.business_id = business_a JOIN sz sb ON sb.business_id = business_b"""
+
+
+def state_pairs_extract(spark: SparkSession, data_dir: str, state: str = "NV",
+                        output_path: str | None = None) -> DataFrame:
+    """One ``(user_id, business_id)`` pair per review of a business in
+    ``state``; with ``output_path`` the pairs are also written there as a CSV
+    folder with header ``user_id,business_id``, replacing earlier output."""
+    from ..sources.pairs import write_pair_csv
+
+    pairs = state_pairs(tables.reviews(spark, data_dir), tables.businesses(spark, data_dir), state)
+    if output_path is not None:
+        write_pair_csv(pairs, output_path)
+    return pairs
