@@ -284,3 +284,6 @@ def state_pairs_extract(spark: SparkSession, data_dir: str, state: str = "NV",
     if output_path is not None:
         write_pair_csv(pairs, output_path)
     return pairs
+ACTIVE_USER_ITEMSETS_SQL = levelwise_itemsets_sql(f"""
+(SELECT b, i FROM (SELECT DISTINCT user_id AS b, business_id AS i FROM {_NV_PAIRS_SQL})
+ QUALIFY count(*) OVER (PARTITION BY b) > 10)""", "20")
