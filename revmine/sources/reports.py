@@ -15,7 +15,7 @@ import json
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,7 +66,6 @@ def report_fragments(spark: SparkSession, fields: list[tuple[str, object]]) -> D
         # first element of every group, and the first group of the field:
         # both tables have one row per group, so they are small
         firsts = elems.groupBy("g").agg(F.min("key").alias("first_key"))
-        first_group = firsts.agg(F.min("g").alias("first_g"))
         body = (elems.join(F.broadcast(firsts), "g")
                 .select(F.lit(i).alias("f"), F.lit(1).alias("phase"), "g", F.lit(1).alias("gphase"),
                         "key",
@@ -74,7 +73,8 @@ def report_fragments(spark: SparkSession, fields: list[tuple[str, object]]) -> D
                         .otherwise(F.concat(F.lit(","), F.col("text"))).alias("text")))
         parts.append(body)
         if value.group is not None:
-            grp = firsts.crossJoin(F.broadcast(first_group))
+            # one row per group (a handful of sizes), so a global window is cheap
+            grp = firsts.withColumn("first_g", F.min("g").over(Window.partitionBy()))
             opens = grp.select(F.lit(i).alias("f"), F.lit(1).alias("phase"), "g",
                                F.lit(0).alias("gphase"),
                                F.array().cast("array<string>").alias("key"),
