@@ -59,13 +59,16 @@ def top_words_by_stars(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, n: int = 10,
-                     max_items_tracked: int = 65536) -> DataFrame:
+                     max_items_tracked: int = 262144) -> DataFrame:
     """The most frequent kept tokens from a mergeable frequent-items sketch.
 
     Every task summarises its tokens in a sketch of ``max_items_tracked``
     counters; sketches are merged instead of shuffling tokens. Counts are
     exact while the distinct tokens fit in the sketch; beyond that each
     estimate errs by at most about ``3.5 / max_items_tracked`` of all tokens.
+    For a 1% bound on the n-th count ``c_n`` out of ``N`` tokens, use at
+    least ``350 * N / c_n`` counters; review text puts the tenth word near
+    0.5% of tokens (about 70,000 counters), and the default leaves room.
     """
     r = tables.reviews(spark, data_dir)
     toks = _tokens(r, stopword_scan(spark, data_dir))
