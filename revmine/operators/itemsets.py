@@ -228,13 +228,55 @@ def cooccurring_pairs(items: DataFrame, min_item_support: int = 1,
             .select(F.col("itemset")[0].alias("item_a"), F.col("itemset")[1].alias("item_b"), "support"))
 
 
-def frequent_pairs(items: DataFrame, s: int) -> DataFrame:
+def frequent_pairs(items: DataFrame, s: int, n_buckets: int | None = None) -> DataFrame:
     """Pairs of items contained together in at least ``s`` baskets:
-    ``itemset`` (two items ascending) and ``support``."""
+    ``itemset`` (two items ascending) and ``support``.
+
+    With ``n_buckets`` a hash-bucket prefilter (Park, Chen and Yu, 1995) runs
+    first: pair occurrences are counted per bucket
+    ``pmod(xxhash64(a, b), n_buckets)`` and only occurrences in buckets whose
+    total reaches ``s`` are counted per pair. A bucket's total is at least the
+    support of each pair in it, so no frequent pair is lost and the result is
+    the same as without the prefilter.
+    """
     _check_support(s)
-    return (cooccurring_pairs(items, s)
-            .where(F.col("support") >= s)
-            .select(F.array("item_a", "item_b").alias("itemset"), "support"))
+    if n_buckets is None:
+        return (cooccurring_pairs(items, s)
+                .where(F.col("support") >= s)
+                .select(F.array("item_a", "item_b").alias("itemset"), "support"))
+    freq = frequent_single_items(items, s).select("item")
+    prep = _prepare(items, freq, freq.count(), False, HOT_BASKET_ITEMS)
+    occ = (_extend(prep.occ, prep.right, False)
+           .withColumn("bucket", F.pmod(F.xxhash64("itemset"), F.lit(n_buckets))))
+    buckets = (occ.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") >= s).select("bucket"))
+    # at most n_buckets rows
+    kept = occ.join(F.broadcast(buckets), "bucket", "left_semi")
+    return _count(kept, False).where(F.col("support") >= s).select("itemset", "support")
+
+
+def itemset_support(itemsets: DataFrame, items: DataFrame) -> DataFrame:
+    """Exact support of given itemsets (any sizes, not necessarily closed
+    under subsets) over ``(basket, item)`` rows: ``itemset, support``.
+
+    A set-containment join with an equi-key: each itemset is joined to the
+    baskets holding its rarest item, and a basket contains the itemset when
+    all its other items are found in it (an equi-join on ``(basket, item)``).
+    Anchoring on the rarest item bounds the work by that item's support.
+    """
+    sup = items.groupBy("item").agg(F.count(F.lit(1)).alias("_sup"))
+    exploded = itemsets.select("itemset", F.explode("itemset").alias("item")).join(sup, "item")
+    anchor = (exploded.groupBy("itemset")
+              .agg(F.min(F.struct("_sup", "item"))["item"].alias("anchor"),
+                   F.count(F.lit(1)).alias("_k")))
+    holders = anchor.join(items.withColumnRenamed("item", "anchor"), "anchor")
+    others = (holders.select("itemset", "basket", "_k", F.explode("itemset").alias("item"))
+              .join(items, ["basket", "item"], "left_semi"))
+    contained = (others.groupBy("itemset", "basket", "_k").agg(F.count(F.lit(1)).alias("_found"))
+                 .where(F.col("_found") == F.col("_k")))
+    counted = contained.groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
+    return (itemsets.select("itemset").distinct().join(counted, "itemset", "left")
+            .select("itemset", F.coalesce("support", F.lit(0)).cast("long").alias("support")))
 
 
 def apriori_triple_candidates(pairs: DataFrame) -> DataFrame:

@@ -109,3 +109,21 @@ def test_maximal_closed_rules(spark):
     rules = {(tuple(r["antecedent"]), r["consequent"]): (r["confidence"], r["lift"])
              for r in I.association_rules(fi, 3, 0.5).collect()}
     assert rules == {(("a",), "b"): (2 / 3, 1.0), (("b",), "a"): (1.0, 1.0)}
+
+
+def test_bucket_prefilter_equals_exact_pairs(spark):
+    baskets = {f"u{i}": {f"b{(i * j) % 7}" for j in range(1, 5)} for i in range(30)}
+    items = to_items(spark, baskets)
+    want = {k: v for k, v in brute(baskets, 3).items() if len(k) == 2}
+    for n_buckets in (1, 3, 20):
+        assert rows(I.frequent_pairs(items, 3, n_buckets=n_buckets)) == want
+    assert rows(I.frequent_pairs(items, 3)) == want
+
+
+def test_itemset_support_by_containment(spark):
+    baskets = {"u1": {"a", "b", "c"}, "u2": {"a", "b"}, "u3": {"a", "c"}, "u4": {"d"}}
+    items = to_items(spark, baskets)
+    sets = spark.createDataFrame([(["a"],), (["a", "b"],), (["a", "b", "c"],), (["b", "d"],), (["c"],)],
+                                 "itemset array<string>")
+    got = rows(I.itemset_support(sets, items))
+    assert got == {("a",): 3, ("a", "b"): 2, ("a", "b", "c"): 1, ("b", "d"): 0, ("c",): 2}
