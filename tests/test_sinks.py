@@ -51,3 +51,14 @@ def test_category_ranking_report(spark, sf001, workdir):
     path = os.path.join(workdir, "cats")
     rep = reports.write_category_ranking(spark, sf001, path)
     assert read_json_report(path) == rep and len(rep["result"]) == 10
+
+
+def test_command_line_jobs(spark, data_root, workdir):
+    from revmine.cli import main
+    small = os.path.join(data_root, "sf0.001")
+    main(["review-summary", "--data-dir", small, "--output", os.path.join(workdir, "a")])
+    main(["state-pairs", "--data-dir", small, "--output", os.path.join(workdir, "b")])
+    main(["itemsets", "--data-dir", small, "--output", os.path.join(workdir, "c"), "--case", "2", "--s", "4"])
+    assert set(read_json_report(os.path.join(workdir, "a"))) == {"A", "B", "C", "D", "E"}
+    assert set(read_json_report(os.path.join(workdir, "c"))) == {"Candidates", "Frequent Itemsets"}
+    assert read_pair_csv(spark, os.path.join(workdir, "b")).count() == mining.state_pairs_extract(spark, small).count()
