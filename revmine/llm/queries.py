@@ -8,10 +8,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmine.llm import token_files
+from revmine.llm import fingerprints, secret_scan, shards, token_files, warc
+from revmine.llm.storage import new_folder
 from revmine.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
+SHARDS = 40
 
 
 def tokenizer_file(name: str) -> str:
@@ -24,3 +26,57 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     read = token_files.corpus_token_files(spark, docs, tokenizer_file("byte_bpe_50k.json"), END_OF_DOCUMENT)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the documents into 40 doc_id ranges of near-equal bytes."""
+    placed = shards.shard_by_bytes(read_table(spark, data_dir, "documents"), SHARDS)
+    return placed.select(
+        "doc.doc_id", "size", F.crc32(F.coalesce("doc.text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind, all spans, and a digest of the pattern matches."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", secret_scan.secret_spans("text").alias("found"))
+
+    def count(kind: str):
+        return F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id", *map(count, secret_scan.KINDS),
+        F.sha2(listed(F.filter("found", lambda s: s.kind != "value")), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page as WARC records, then read all of them back through the index."""
+    folder = new_folder(spark, "warc")
+    index = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(index, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and a copy whose last third comes from the next document.
+
+    ``near_edited`` and ``near_next`` compare the fingerprint with the edited
+    text's and the next document's.
+    """
+    docs = fingerprints.with_next_text(read_table(spark, data_dir, "documents"))
+    third = F.floor(F.length("text") / 3).cast("int")
+    edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 3) as int))"),
+                      F.substring("next_text", F.lit(1), third))
+    prints = docs.withColumn("edited", edited).select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.fingerprint("text").alias("fingerprint"),
+        fingerprints.fingerprint("edited").alias("edited_fingerprint"),
+        fingerprints.fingerprint("next_text").alias("next_fingerprint"))
+    return prints.select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"))

@@ -32,7 +32,7 @@ def attempt_name(prefix: str) -> str:
 
 def open_output(folder: str, name: str):
     system, path = fs.FileSystem.from_uri(folder)
-    return system.open_output_stream(f"{path}/{name}")
+    return system.open_output_stream(f"{path}/{name}", compression=None)
 
 
 def open_input(folder: str, name: str):

@@ -16,7 +16,8 @@ id stay apart, in the order of their texts. An empty table writes no file.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import os
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -30,59 +31,62 @@ MANIFEST = "part int, name string, width int, documents long, tokens long"
 READ_ROWS = 2_000
 
 
-class UnitEncoder:
-    """Encodes with a byte-level BPE tokenizer file, each distinct word once.
+class WordEncoder:
+    """Encodes with a byte-level BPE tokenizer file, a repeated word only once.
 
     Such a tokenizer never joins text across the space before a word, so a text
     without double spaces is the sequence of its words' ids. Texts with double
     spaces are given to the tokenizer whole. ``keep`` bounds the words remembered.
     """
 
-    def __init__(self, path: str, end_id: int, keep: int = 400_000):
+    def __init__(self, path: str, end_id: int, keep: int = 150_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.whole = Tokenizer.from_file(path)
-        self.words = Tokenizer(self.whole.model)
-        self.words.pre_tokenizer = pre_tokenizers.Sequence([
-            pre_tokenizers.Split("\0", "isolated"),
-            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.gap = self.words.encode("\0").ids[0]
+        self.letters = Tokenizer(self.whole.model)  # for words that have no boundary inside
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.dtype = np.dtype("<u2" if max(self.whole.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-        self.end = np.array([end_id], self.dtype).tobytes()
+        self.end = self._bytes([end_id])
         self.keep, self.known = keep, {}
 
-    def _pack(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes()
-                for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
+    def _bytes(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.dtype).tobytes()
 
-    def _learn(self, new: set[str]) -> None:
+    def _pack(self, texts: list[str], tokenizer=None) -> list[bytes]:
+        found = (tokenizer or self.whole).encode_batch_fast(texts, add_special_tokens=False)
+        return [self._bytes(e.ids) for e in found]
+
+    def _learn(self, words: set[str]) -> None:
         if len(self.known) > self.keep:
             self.known.clear()
-        letters = [w for w in new if w.isalpha()]
-        if letters:  # one pre-token each: no need to look for boundaries inside
-            ids = np.array(self.words.encode_batch_fast([" " + "\0 ".join(letters)],
-                                                        add_special_tokens=False)[0].ids, self.dtype)
-            cuts = [-1, *np.flatnonzero(ids == self.gap).tolist(), len(ids)]
-            data, size = ids.tobytes(), self.dtype.itemsize
-            self.known.update((w, data[(a + 1) * size:b * size])
-                              for w, a, b in zip(letters, cuts, cuts[1:], strict=False))
-        others = [w for w in new if not w.isalpha()]
-        self.known.update(zip(others, self._pack([" " + w for w in others]), strict=True))
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        words = words.difference(self.known)
+        for plain, tokenizer in ((True, self.letters), (False, self.whole)):
+            some = [w for w in words if w.isalpha() == plain]
+            self.known.update(zip(some, self._pack([" " + w for w in some], tokenizer), strict=True))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of each text, with the end id."""
-        for text in texts:
-            if not text or "  " in text:
-                yield (self._pack([text])[0] if text else b"") + self.end
-                continue
-            first, *rest = text.split(" ")
-            try:
-                body = b"".join(map(self.known.__getitem__, rest))
-            except KeyError:
-                words = set(rest)
-                self._learn(words.difference(self.known) if len(self.known) <= self.keep else words)
-                body = b"".join(map(self.known.__getitem__, rest))
-            yield self._pack([first])[0] + body + self.end
+        whole = [not t or "  " in t for t in texts]
+        words = [[] if w else t.split(" ") for t, w in zip(texts, whole, strict=True)]
+        self._learn({w for some in words for w in some[1:]})
+        heads = self._pack([(t or "") if w else some[0]
+                            for t, w, some in zip(texts, whole, words, strict=True)])
+        return [b"".join([head, *map(self.known.__getitem__, some[1:]), self.end])
+                for head, some in zip(heads, words, strict=True)]
+
+
+def slices(column: pa.Array, characters: int = 1 << 20) -> Iterator[list[str | None]]:
+    """The texts of a column in order, in lists of about so many characters."""
+    some, size = [], 0
+    for text in column:
+        some.append(text.as_py())
+        size += len(some[-1] or "")
+        if size >= characters:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
@@ -101,12 +105,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             if not batch.num_rows:
                 continue
             if encoder is None:
-                encoder, out = UnitEncoder(tokenizer, end_id), open_output(folder, f"{name}.bin")
+                encoder, out = WordEncoder(tokenizer, end_id), open_output(folder, f"{name}.bin")
             keys.append(batch.column(0).to_numpy(zero_copy_only=False).astype("<i8"))
             sizes = []
-            for ids in encoder.encode(x.as_py() for x in batch.column(1)):
-                out.write(ids)
-                sizes.append(len(ids))
+            for texts in slices(batch.column(1)):
+                ids = encoder.encode(texts)
+                out.write(b"".join(ids))
+                sizes += map(len, ids)
             lengths.append(np.array(sizes, "<i8") // encoder.dtype.itemsize)
         if out is None:
             return
