@@ -14,6 +14,16 @@ from revmine.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
 SHARDS = 40
+BATCH_BYTES = 8 << 20
+
+
+def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the corpus, read by tasks whose Arrow batches are bounded in bytes.
+
+    Texts are from one word to millions long, so a number of rows bounds nothing.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return read_table(spark, data_dir, name)
 
 
 def tokenizer_file(name: str) -> str:
@@ -23,14 +33,14 @@ def tokenizer_file(name: str) -> str:
 
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's token ids to binary files; report each one's place and checksum."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = corpus_table(spark, data_dir, "documents")
     read = token_files.corpus_token_files(spark, docs, tokenizer_file("byte_bpe_50k.json"), END_OF_DOCUMENT)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the documents into 40 doc_id ranges of near-equal bytes."""
-    placed = shards.shard_by_bytes(read_table(spark, data_dir, "documents"), SHARDS)
+    placed = shards.shard_by_bytes(corpus_table(spark, data_dir, "documents"), SHARDS)
     return placed.select(
         "doc.doc_id", "size", F.crc32(F.coalesce("doc.text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
@@ -38,7 +48,7 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind, all spans, and a digest of the pattern matches."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = corpus_table(spark, data_dir, "documents")
     found = docs.select("doc_id", secret_scan.secret_spans("text").alias("found"))
 
     def count(kind: str):
@@ -56,7 +66,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page as WARC records, then read all of them back through the index."""
     folder = new_folder(spark, "warc")
-    index = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    index = warc.write_archives(corpus_table(spark, data_dir, "pages"), folder)
     return warc.read_archives(index, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
@@ -67,7 +77,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     ``near_edited`` and ``near_next`` compare the fingerprint with the edited
     text's and the next document's.
     """
-    docs = fingerprints.with_next_text(read_table(spark, data_dir, "documents"))
+    docs = fingerprints.with_next_text(corpus_table(spark, data_dir, "documents"))
     third = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 3) as int))"),
                       F.substring("next_text", F.lit(1), third))
