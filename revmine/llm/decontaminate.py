@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 from revmine.llm.words import LETTERS, ngrams, pieces, word_hashes
 
 SEED_WORDS = 3
-STRIDE = 3                    # neighbouring seeds of which the rarest is kept
+STRIDE = 2                    # neighbouring seeds of which the rarest is kept
 LEAST_SCORE = 0.5
 MATCH, OTHER, GAP = 2, -1, -1
 BLOCK_BYTES = 16 << 20        # benchmark text that tasks hold at once
@@ -39,7 +39,7 @@ HITS = ArrayType(StructType([
 class Index:
     """Seeds in hash order with the item and word they stand at, and the items' words."""
 
-    item_ids: np.ndarray
+    item_ids: list[int | None]
     words: np.ndarray
     cuts: np.ndarray
     seeds: np.ndarray
@@ -63,7 +63,7 @@ def index_items(item_ids: list[int], texts: list[str | None]) -> Index:
     items = np.repeat(np.arange(len(texts)), np.diff(at))
     places = np.arange(len(seeds)) - at[:-1][items]
     order = np.argsort(seeds, kind="stable")
-    return Index(np.array(item_ids, np.int64), words, cuts, seeds[order], items[order], places[order])
+    return Index(item_ids, words, cuts, seeds[order], items[order], places[order])
 
 
 def corpus_counts(docs: DataFrame, text: str, seeds: np.ndarray) -> np.ndarray:
@@ -142,7 +142,7 @@ def find_items(texts: pa.Array, index: Index, maybe: np.ndarray, least: float) -
         score = best / (MATCH * len(wanted))
         if score >= least:
             _, back = align(own[low:low + end][::-1], wanted[::-1])
-            found[d].append({"item_id": int(index.item_ids[i]), "score": score,
+            found[d].append({"item_id": index.item_ids[i], "score": score,
                              "first_word": low + end - back, "n_words": back})
     return found
 

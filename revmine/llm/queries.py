@@ -8,7 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmine.llm import fingerprints, secret_scan, shards, token_files, warc
+from revmine.llm import decontaminate, fingerprints, quality, secret_scan, shards, token_files, warc
+from revmine.llm.line_dedup import delete_repeated_lines
+from revmine.llm.near_duplicates import near_duplicate_groups
 from revmine.llm.storage import new_folder
 from revmine.sources.tables import read_table
 
@@ -90,3 +92,34 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return near_duplicate_groups(corpus_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, copied or edited."""
+    docs = corpus_table(spark, data_dir, "documents")
+    hits = decontaminate.benchmark_hits(docs, corpus_table(spark, data_dir, "benchmark"))
+    return docs.select("doc_id", F.explode(hits).alias("hit")).select("doc_id", "hit.*")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without later copies of repeated runs of lines."""
+    return delete_repeated_lines(corpus_table(spark, data_dir, "documents"))
+
+
+def accepted(labels: DataFrame) -> DataFrame:
+    """Labels as one answer: good documents are well written and not toxic."""
+    return labels.select("doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by two co-trained classifiers; ``keep`` says which ones to train on."""
+    docs = corpus_table(spark, data_dir, "documents")
+    model = quality.train(docs, accepted(corpus_table(spark, data_dir, "labels")))
+    scored = docs.select("doc_id", quality.quality_scores(model).alias("score"))
+    return scored.select("doc_id", F.col("score.text").alias("text_score"), F.col("score.page").alias("page_score"),
+                         F.col("score.good").alias("quality"), (F.col("score.good") >= 0.5).alias("keep"))

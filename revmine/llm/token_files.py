@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -39,7 +40,7 @@ class WordEncoder:
     spaces are given to the tokenizer whole. ``keep`` bounds the words remembered.
     """
 
-    def __init__(self, path: str, end_id: int, keep: int = 150_000):
+    def __init__(self, path: str, end_id: int, keep: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -76,6 +77,12 @@ class WordEncoder:
                 for head, some in zip(heads, words, strict=True)]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str, end_id: int) -> WordEncoder:
+    """This process's encoder: tasks that share a Python worker share its words."""
+    return WordEncoder(path, end_id)
+
+
 def slices(column: pa.Array, characters: int = 1 << 20) -> Iterator[list[str | None]]:
     """The texts of a column in order, in lists of about so many characters."""
     some, size = [], 0
@@ -105,7 +112,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             if not batch.num_rows:
                 continue
             if encoder is None:
-                encoder, out = WordEncoder(tokenizer, end_id), open_output(folder, f"{name}.bin")
+                encoder, out = word_encoder(tokenizer, end_id), open_output(folder, f"{name}.bin")
             keys.append(batch.column(0).to_numpy(zero_copy_only=False).astype("<i8"))
             sizes = []
             for texts in slices(batch.column(1)):
