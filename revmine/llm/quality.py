@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from revmine.llm.words import SPACED, pieces, word_hashes
+from revmine.llm.words import LETTERS, pieces, word_hashes
 
 LABELLED, POOL = 20_000, 20_000
 ROUNDS = 3
@@ -34,8 +34,9 @@ HELD_OUT = 4                 # every fourth labelled document calibrates
 WORD_BITS = 18
 PAGE_BITS = 12
 LEAST_DOCUMENTS = 5          # a feature rarer than this says nothing
-LEAST_Z = 4.0                # nor does one whose log-odds are within so many standard errors of 0
+LEAST_Z = 3.0                # nor does one whose log-odds are within so many standard errors of 0
 
+STEPS = np.concatenate([[0.0, 0.01, 0.02, 0.04], np.arange(0.05, 1, 0.05)])
 UPPER, DIGIT, SYMBOL, LINE = (np.zeros(256, bool) for _ in range(4))
 UPPER[ord("A"):ord("Z") + 1] = True
 DIGIT[ord("0"):ord("9") + 1] = True
@@ -64,37 +65,43 @@ class Features:
 
 def text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> Features:
     """The distinct words of each text, and the share of its words that are new in it."""
-    size, parts, counts = 1 << WORD_BITS, [], []
-    hashes, cuts = word_hashes(texts, SPACED)
+    size = 1 << WORD_BITS
+    hashes, cuts = word_hashes(texts, LETTERS)
     words = (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
     doc = np.repeat(np.arange(len(texts)), np.diff(cuts))
     distinct = np.unique(doc << WORD_BITS | words)
     fresh = np.bincount(distinct >> WORD_BITS, minlength=len(texts)) / np.maximum(np.diff(cuts), 1)
     if wanted is not None:
         distinct = distinct[wanted[distinct & (size - 1)]]
-    length = np.minimum(np.log2(np.diff(cuts) + 1), 15).astype(int)
-    # how much a text repeats is judged among texts of its length
-    parts = np.concatenate([distinct, np.arange(len(texts)) << WORD_BITS | length * 16 + (fresh * 15).astype(int)])
+    # of texts of its length, how much does this one repeat? A feature for each step that it stays under
+    length = np.minimum(np.log2(np.diff(cuts) + 1), 15).astype(int) // 3
+    under = fresh[:, None] < np.arange(1, 16) / 15
+    row, step = np.nonzero(under)
+    parts = np.concatenate([distinct, row << WORD_BITS | length[row] * 16 + step, row << WORD_BITS | 256 + step])
     parts.sort()
     counts = np.bincount(parts >> WORD_BITS, minlength=len(texts))
     return Features(parts & (size - 1), np.concatenate([[0], np.cumsum(counts)]))
 
 
 def page_features(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> Features:
-    """Source, language, size and layout, one feature of each for every document."""
+    """Source, language, size and layout, as features that a document has or not."""
     large = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(large.buffers()[1] or bytes(8), np.int64)[large.offset:large.offset + len(large) + 1]
     data = np.frombuffer(large.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     size = np.maximum(np.diff(offsets), 1)
-    log = lambda x: np.minimum(np.log2(x + 1) * 2, 60).astype(int)
     share = lambda table: np.diff(np.concatenate([[0], np.cumsum(table[data])])[offsets - offsets[0]])
     lines = share(LINE) + 1
-    named = [np.array([crc32(str(x).encode()) for x in column.to_pylist()], np.int64) for column in (sources, langs)]
-    values = [*named, log(size), log(lines), log(size / lines)]
-    values += [np.ceil(share(table) / size * 40).astype(int) for table in (UPPER, DIGIT, SYMBOL)]
-    each = 1 << PAGE_BITS
-    ids = np.stack([v % (each // 8) + i * (each // 8) for i, v in enumerate(values)], axis=1)
-    return Features(ids.ravel(), np.arange(len(texts) + 1) * ids.shape[1])
+    each = 1 << PAGE_BITS - 3
+    ids = [np.array([crc32(str(x).encode()) % each + i * each for x in column.to_pylist()], np.int64)[:, None]
+           for i, column in enumerate((sources, langs))]
+    has = [np.ones((len(texts), 1), bool)] * 2
+    numbers = [np.log2(size) / 20, np.log2(lines) / 14, np.log2(size / lines) / 14,
+               *(share(table) / size for table in (UPPER, DIGIT, SYMBOL))]
+    for i, number in enumerate(numbers, 2):  # a feature for each step that a number reaches
+        ids.append(np.broadcast_to(i * each + np.arange(len(STEPS)), (len(texts), len(STEPS))))
+        has.append(number[:, None] > STEPS)
+    ids, has = np.concatenate(ids, axis=1), np.concatenate(has, axis=1)
+    return Features(ids[has], np.concatenate([[0], np.cumsum(has.sum(axis=1))]))
 
 
 def probability(logit: np.ndarray) -> np.ndarray:
@@ -118,11 +125,17 @@ def fit(features: Features, good: np.ndarray, size: int, steps: int = 150, decay
     return weights
 
 
+def evidence(text: np.ndarray, page: np.ndarray) -> np.ndarray:
+    """What the last model sees: both views' log-odds, and the worse of them, as either may know of a fault."""
+    text, page = np.clip(text, -8, 8), np.clip(page, -8, 8)
+    return np.stack([text, page, np.minimum(text, page), np.ones(len(text))], axis=1)
+
+
 @dataclass
 class Model:
     text: np.ndarray
     page: np.ndarray
-    combined: np.ndarray  # factors of both views' log-odds, and the intercept
+    combined: np.ndarray  # factors of the columns of evidence()
 
     def scores(self, texts: pa.Array, sources: pa.Array, langs: pa.Array) -> np.ndarray:
         """One row a document: both views' probabilities of good, and the combined one."""
@@ -131,7 +144,7 @@ class Model:
         return probability(np.stack([text, page, self.combine(text, page)], axis=1))
 
     def combine(self, text: np.ndarray, page: np.ndarray) -> np.ndarray:
-        return np.stack([np.clip(text, -8, 8), np.clip(page, -8, 8), np.ones(len(text))], axis=1) @ self.combined
+        return evidence(text, page) @ self.combined
 
 
 def calibrate(logits: np.ndarray, good: np.ndarray) -> np.ndarray:
@@ -166,8 +179,7 @@ def co_train(views: tuple[Features, Features], label: np.ndarray) -> Model:
                 other[open_ & (p > SURE)] = 1
                 other[open_ & (p < 1 - SURE)] = 0
     (text, text_logit), (page, page_logit) = logits
-    columns = np.stack([np.clip(text_logit[held], -8, 8), np.clip(page_logit[held], -8, 8), np.ones(len(held))], axis=1)
-    return Model(text, page, calibrate(columns, label[held] == 1))
+    return Model(text, page, calibrate(evidence(text_logit[held], page_logit[held]), label[held] == 1))
 
 
 SAMPLE = StructType([StructField("text", ArrayType(IntegerType())), StructField("page", ArrayType(IntegerType()))])
