@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from revmine.llm import decontaminate, fingerprints, quality, secret_scan, shards, token_files, warc
 from revmine.llm.line_dedup import delete_repeated_lines
 from revmine.llm.near_duplicates import near_duplicate_groups
+from revmine.llm.pieces import decode_pieces, encode_pieces
 from revmine.llm.storage import new_folder
 from revmine.sources.tables import read_table
 
@@ -123,3 +124,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = docs.select("doc_id", quality.quality_scores(model).alias("score"))
     return scored.select("doc_id", F.col("score.text").alias("text_score"), F.col("score.page").alias("page_score"),
                          F.col("score.good").alias("quality"), (F.col("score.good") >= 0.5).alias("keep"))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    docs, model = corpus_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model")
+    encoded = docs.select("doc_id", "text", encode_pieces("text", model).alias("piece_ids"))
+    return encoded.select("doc_id", "piece_ids", (decode_pieces("piece_ids", model) == F.coalesce("text", F.lit("")))
+                          .alias("restored"))
