@@ -3,7 +3,8 @@
 Jobs: ``review-summary``, ``category-ranking``, ``busy-businesses``,
 ``itemsets``, ``state-pairs`` and ``active-user-itemsets``. Each reads the
 tables in ``--data-dir`` and writes its report or CSV folder to
-``--output``, replacing earlier output.
+``--output``, replacing earlier output. ``load`` makes such tables from JSON
+lines, stopword text and check-in CSV files.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ import argparse
 
 from .plans import mining, reports
 from .session import build_session
+from .sources.files import load_files
 
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="revmine")
     p.add_argument("job", choices=["review-summary", "category-ranking", "busy-businesses", "itemsets",
-                                   "state-pairs", "active-user-itemsets"])
-    p.add_argument("--data-dir", required=True)
+                                   "state-pairs", "active-user-itemsets", "load"])
+    p.add_argument("--data-dir")
     p.add_argument("--output", required=True)
     p.add_argument("--master", default=None)
     p.add_argument("--y", type=int, default=2018)
@@ -31,9 +33,15 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--state", default="NV")
     p.add_argument("--chunks", type=int, default=2)
     p.add_argument("--pairs-output", default=None)
+    for name in ("reviews-json", "businesses-json", "stopwords-text", "pairs-csv"):
+        p.add_argument(f"--{name}", default=None, help="input file or folder of the load job")
     a = p.parse_args(argv)
+    if a.job != "load" and not a.data_dir:
+        p.error("--data-dir is required")
     spark = build_session(a.master)
-    if a.job == "review-summary":
+    if a.job == "load":
+        load_files(spark, a.output, a.reviews_json, a.businesses_json, a.stopwords_text, a.pairs_csv)
+    elif a.job == "review-summary":
         reports.write_review_summary(spark, a.data_dir, a.output, a.y, a.m, a.n)
     elif a.job == "category-ranking":
         reports.write_category_ranking(spark, a.data_dir, a.output, a.n)
@@ -42,11 +50,11 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "itemsets":
         if a.case not in (1, 2):
             raise SystemExit("--case must be 1 or 2")
-        reports.itemset_report(spark, a.data_dir, a.case, a.s or 8, a.chunks, a.output)
+        reports.itemset_report(spark, a.data_dir, a.case, 8 if a.s is None else a.s, a.chunks, a.output)
     elif a.job == "state-pairs":
         mining.state_pairs_extract(spark, a.data_dir, a.state, a.output)
     else:
-        reports.active_user_itemset_report(spark, a.data_dir, a.state, a.k, a.s or 20, a.chunks,
+        reports.active_user_itemset_report(spark, a.data_dir, a.state, a.k, 20 if a.s is None else a.s, a.chunks,
                                            a.pairs_output, a.output)
 
 

@@ -39,6 +39,19 @@ def stopword_set(stopword_lines: DataFrame, line_col: str = "line") -> DataFrame
             .distinct())
 
 
+def all_tokens(reviews: DataFrame, keep: tuple[str, ...] = (), text_col: str = "text") -> DataFrame:
+    """One row per non-empty token of each review row, stopwords included."""
+    return (reviews.where(F.col(text_col).isNotNull())
+            .select(*keep, F.explode(pieces(text_col)).alias("token")).where(F.col("token") != ""))
+
+
+def token_counts(reviews: DataFrame, stopwords: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``token, n`` (for each ``by``): occurrences of every kept token. Tokens are
+    counted first, so the stopwords meet one row per word, not one per occurrence."""
+    counts = all_tokens(reviews, by).groupBy(*by, "token").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(stopwords.withColumnRenamed("word", "token"), "token", "left_anti")
+
+
 def review_tokens(reviews: DataFrame, stopwords: DataFrame,
                   keep: tuple[str, ...] = (), with_pos: bool = False,
                   text_col: str = "text") -> DataFrame:

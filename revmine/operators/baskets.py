@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .dedup import dedup_businesses
-
 
 def basket_items(pairs: DataFrame, basket_col: str, item_col: str) -> DataFrame:
     """Distinct ``(basket, item)`` rows from a pair table."""
@@ -35,6 +33,12 @@ def basket_arrays(items: DataFrame, basket_name: str, items_name: str, size_name
                     F.size(items_name).cast("int").alias(size_name)))
 
 
+def businesses_in_state(businesses: DataFrame, state: str) -> DataFrame:
+    """Distinct ids of the businesses whose state equals ``state`` exactly; the
+    filter comes first, so it reaches the scan."""
+    return businesses.where(F.col("state") == F.lit(state)).select("business_id").distinct()
+
+
 def state_pairs(reviews: DataFrame, businesses: DataFrame, state: str = "NV") -> DataFrame:
     """One ``(user_id, business_id)`` pair per review of a business whose
     state equals ``state`` exactly (case and spaces matter, null is out).
@@ -45,8 +49,7 @@ def state_pairs(reviews: DataFrame, businesses: DataFrame, state: str = "NV") ->
     back to a sort-merge join whose skewed partitions (a business with a
     large share of reviews) adaptive execution splits.
     """
-    in_state = (dedup_businesses(businesses.select("business_id", "state"))
-                .where(F.col("state") == F.lit(state)).select("business_id"))
+    in_state = businesses_in_state(businesses, state)
     return reviews.select("user_id", "business_id").join(in_state, "business_id", "inner") \
         .select("user_id", "business_id")
 

@@ -7,23 +7,18 @@ rows (see :mod:`revmine.operators.baskets`).
 
 Level-wise mining (Apriori's level order, counted the set-oriented way):
 
-* level 1 counts items and prunes every basket to its frequent items;
-* level ``k+1`` extends each occurrence ``(basket, X)`` of a frequent
-  ``k``-itemset by every item of the same basket that sorts after the last
-  item of ``X`` (an equi-join on the basket), counts the extended itemsets
-  with partial aggregation, and keeps the frequent ones and their
-  occurrences. Every frequent ``(k+1)``-itemset is reached from its frequent
-  ``k``-prefix, so the counts are exact without a candidate table;
+* level 1 counts items and keeps the occurrences of frequent ones;
+* level 2 pairs the frequent items of each basket;
+* level ``k+1`` joins occurrences of frequent ``k``-itemsets that share their
+  basket and all items but the last. Every frequent ``(k+1)``-itemset comes from
+  two such itemsets, so the counts are exact without a candidate table;
 * mining stops at the first empty level. Each level is checkpointed to the
   session's checkpoint folder, which cuts the lineage and survives executor
   loss, and only its row count reaches the driver.
 
-Hot baskets: a basket with more than ``hot_basket_items`` items is split
-over ``ceil(n / hot_basket_items)`` salt values. An occurrence goes to the
-salt of its first item (fixed across levels) and the basket's items are
-copied to every salt, so the quadratic pair work of one huge basket is shared
-by many tasks, and both join sides keep their ``(basket, salt)`` placement
-from level to level.
+Hot baskets: a basket with more than ``hot_basket_items`` items is split into
+groups of about that many. Every pair of groups is a join key of its own, so the
+quadratic pair work of one huge basket is shared by many tasks.
 
 SON (Savasere, Omiecinski and Navathe, 1995) runs the same levels with a
 ``chunk`` key on every row and the scaled threshold
@@ -34,7 +29,6 @@ baskets. ``method="fpgrowth"`` uses Spark ML's parallel FP-growth instead.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +43,8 @@ ITEMSET_SCHEMA = T.StructType([
     T.StructField("support", T.LongType()),
 ])
 
-# Itemset tables at most this many rows are broadcast to the joins that use
-# them; the count is taken on the checkpointed level, so the bound is proven.
-BROADCAST_ROWS = 1_000_000
-# Baskets with more (pruned) items than this are split across tasks.
-HOT_BASKET_ITEMS = 20_000
+# Baskets with more frequent items than this are split across tasks.
+HOT_BASKET_ITEMS = 5_000
 
 
 def _check_support(s: int) -> None:
@@ -66,24 +57,10 @@ def _ckpt(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _semi(df: DataFrame, keys: DataFrame, on: list[str], n_keys: int) -> DataFrame:
-    keys = keys.select(*on)
-    if n_keys <= BROADCAST_ROWS:
-        keys = F.broadcast(keys)
-    return df.join(keys, on, "left_semi")
-
-
 def empty_itemsets(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], ITEMSET_SCHEMA)
 
 
-@dataclass
-class _Prepared:
-    occ: DataFrame          # basket, salt, [chunk], itemset, last
-    right: DataFrame        # basket, salt, nxt
-    n_items: int
-
-
 @dataclass
 class LevelwiseResult:
     """Per-level tables of a level-wise run: ``levels[k-1]`` has ``itemset``,
@@ -99,106 +76,98 @@ class LevelwiseResult:
         return out
 
 
-def _with_chunk(items: DataFrame, n_chunks: int | None) -> DataFrame:
-    if n_chunks is None:
-        return items
-    return items.withColumn("chunk", F.pmod(F.xxhash64("basket"), F.lit(n_chunks)).cast("int"))
+def _kept_columns(df: DataFrame) -> list[str]:
+    return ["basket"] + (["chunk"] if "chunk" in df.columns else [])
 
 
-def _prepare(items: DataFrame, kept_items: DataFrame, n_kept: int, chunked: bool,
-             hot_basket_items: int) -> _Prepared:
-    """Prune baskets to ``kept_items`` and lay out both sides of the
-    extension join by ``(basket, salt)``."""
-    cols = ["basket", "item"] + (["chunk"] if chunked else [])
-    pruned = _semi(items.select(*cols), kept_items, ["item"], n_kept)
+def _basket_pairs(occ: DataFrame, hot_basket_items: int) -> DataFrame:
+    """Occurrences of all pairs of ``last`` items within each basket."""
+    cols = _kept_columns(occ)
     # basket sizes by aggregation (partial counts), not by a window, so a
     # huge basket is never sorted inside one task
-    sizes = pruned.groupBy("basket").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(hot_basket_items))).cast("int").alias("_fan"))
-    sized = pruned.join(sizes, "basket")
-    occ = (sized.select("basket", F.pmod(F.hash("item"), F.col("_fan")).alias("salt"),
-                        *(["chunk"] if chunked else []),
-                        F.array("item").alias("itemset"), F.col("item").alias("last"))
-           .repartition("basket", "salt"))
-    right = (sized.select("basket", F.explode(F.sequence(F.lit(0), F.col("_fan") - 1)).alias("salt"),
-                          F.col("item").alias("nxt"))
-             .repartition("basket", "salt"))
-    return _Prepared(_ckpt(occ), _ckpt(right), n_kept)
-
-
-def _extend(prep_occ: DataFrame, right: DataFrame, chunked: bool) -> DataFrame:
-    keep = ["chunk"] if chunked else []
-    return (prep_occ.join(right, ["basket", "salt"])
-            .where(F.col("nxt") > F.col("last"))
-            .select("basket", "salt", *keep,
-                    F.array_append("itemset", F.col("nxt")).alias("itemset"),
-                    F.col("nxt").alias("last")))
-
-
-def _count(occ: DataFrame, chunked: bool) -> DataFrame:
-    keys = (["chunk"] if chunked else []) + ["itemset"]
-    return occ.groupBy(*keys).agg(F.count(F.lit(1)).alias("support"))
-
-
-def levelwise(items: DataFrame, s: int, *, n_chunks: int | None = None,
-              chunk_sizes: DataFrame | None = None, n_baskets: int | None = None,
-              candidates: DataFrame | None = None, max_size: int | None = None,
+    groups = occ.groupBy("basket").agg(F.ceil(F.count(F.lit(1)) / F.lit(hot_basket_items)).cast("int").alias("_n"))
+    sized = occ.select(*cols, "last").join(groups, "basket")
+    own, others = F.pmod(F.hash("last"), F.col("_n")), F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
+    left = sized.select(*cols, own.alias("_i"), others.alias("_j"), F.col("last").alias("_a"))
+    right = sized.select("basket", others.alias("_i"), own.alias("_j"), "last")
+    return (left.join(right, ["basket", "_i", "_j"]).where(F.col("last") > F.col("_a"))
+            .select(*cols, F.array("_a", "last").alias("itemset"), "last"))
+
+
+def _basket_extensions(occ: DataFrame, k: int) -> DataFrame:
+    """Occurrences of ``k``-itemsets from two of size ``k-1`` that differ in their last item."""
+    occ = occ.withColumn("_prefix", F.slice("itemset", 1, k - 2))
+    right = occ.select("basket", "_prefix", F.col("last").alias("_next"))
+    return (occ.join(right, ["basket", "_prefix"]).where(F.col("_next") > F.col("last"))
+            .select(*_kept_columns(occ), F.array_append("itemset", F.col("_next")).alias("itemset"),
+                    F.col("_next").alias("last")))
+
+
+def pair_bucket(first_item: str | F.Column, n_buckets: int) -> F.Column:
+    """Hash bucket of a pair, by the CRC-32 of its smaller item."""
+    item = F.col(first_item) if isinstance(first_item, str) else first_item
+    return F.pmod(F.crc32(item.cast("binary")), F.lit(n_buckets)).cast("int")
+
+
+def _in_full_buckets(pairs: DataFrame, s: int, n_buckets: int) -> DataFrame:
+    """Pair occurrences in buckets that hold at least ``s`` of them (Park,
+    Chen and Yu, 1995). A bucket has at least as many occurrences as each of
+    its pairs, so no frequent pair is lost."""
+    pairs = pairs.withColumn("_bucket", pair_bucket(F.col("itemset")[0], n_buckets))
+    full = pairs.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= s).select("_bucket")
+    return pairs.join(full, "_bucket", "left_semi").drop("_bucket")
+
+
+def _count(occ: DataFrame) -> DataFrame:
+    return occ.groupBy(*_kept_columns(occ)[1:], "itemset").agg(F.count(F.lit(1)).alias("support"))
+
+
+def levelwise(items: DataFrame, s: int, *, chunk_sizes: DataFrame | None = None,
+              n_baskets: int | None = None, candidates: DataFrame | None = None,
+              max_size: int | None = None, n_buckets: int | None = None,
               hot_basket_items: int = HOT_BASKET_ITEMS) -> LevelwiseResult:
     """Level-wise mining over distinct ``(basket, item)`` rows.
 
-    Without ``n_chunks`` it returns the itemsets with support >= ``s``. With
-    ``n_chunks`` (SON's first pass) every row carries ``chunk`` and a level
-    keeps ``(chunk, itemset)`` when ``support * n_baskets >= s * n_chunk``;
-    ``chunk_sizes`` has ``chunk, n_chunk``. With ``candidates`` (``itemset``
-    rows, SON's second pass) only candidate itemsets are counted.
+    Without ``chunk_sizes`` it returns the itemsets with support >= ``s``. With
+    it (SON's first pass; ``chunk, n_chunk``) every row has a ``chunk`` too and
+    a level keeps ``(chunk, itemset)`` when ``support * n_baskets >= s * n_chunk``.
+    With ``candidates`` (``itemset`` rows, SON's second pass) only candidate
+    itemsets are counted. ``n_buckets`` switches on the pair prefilter.
     """
     _check_support(s)
-    spark = items.sparkSession
-    chunked = n_chunks is not None
     result = LevelwiseResult()
     if candidates is not None:
         candidates = _ckpt(candidates.select("itemset", F.size("itemset").alias("k")).distinct())
 
-    def keep_level(counts: DataFrame, k: int) -> DataFrame:
-        if candidates is not None:
-            cand_k = candidates.where(F.col("k") == k).select("itemset")
-            counts = counts.join(cand_k, "itemset", "left_semi")
-        if chunked:
-            return (counts.join(F.broadcast(chunk_sizes), "chunk")
-                    .where(F.col("support") * F.lit(n_baskets) >= F.lit(s) * F.col("n_chunk"))
-                    .drop("n_chunk"))
-        return counts.where(F.col("support") >= s)
-
-    rows = items.select("basket", *(["chunk"] if chunked else []), F.array("item").alias("itemset"))
-    level = _ckpt(keep_level(_count(rows, chunked), 1))
-    n_level = level.count()
-    if n_level == 0:
-        return result
-    result.levels.append(level)
-    result.sizes.append(n_level)
-    kept_items = level.select(F.col("itemset")[0].alias("item")).distinct()
-    prep = _prepare(items, kept_items, n_level, chunked, hot_basket_items)
-    occ = prep.occ
-    if chunked:
-        occ = _semi(occ, level.select("chunk", "itemset"), ["chunk", "itemset"], n_level)
+    def frequent(counts: DataFrame) -> DataFrame:
+        if chunk_sizes is None:
+            return counts.where(F.col("support") >= s)
+        return (counts.join(chunk_sizes, "chunk")
+                .where(F.col("support") * F.lit(n_baskets) >= F.lit(s) * F.col("n_chunk")).drop("n_chunk"))
+
+    occ = items.select(*_kept_columns(items), F.array("item").alias("itemset"), F.col("item").alias("last"))
     k = 1
-    while max_size is None or k < max_size:
-        ext = _extend(occ, prep.right, chunked)
+    while True:
         if candidates is not None:
-            n_cand = candidates.where(F.col("k") == k + 1).count()
-            if n_cand == 0:
-                break
-            ext = _semi(ext, candidates.where(F.col("k") == k + 1), ["itemset"], n_cand)
-        level = _ckpt(keep_level(_count(ext, chunked), k + 1))
+            occ = occ.join(candidates.where(F.col("k") == k).select("itemset"), "itemset", "left_semi")
+        occ = occ.persist()  # counted, then filtered
+        level = _ckpt(frequent(_count(occ)))
         n_level = level.count()
-        if n_level == 0:
-            break
-        result.levels.append(level)
-        result.sizes.append(n_level)
-        keys = (["chunk"] if chunked else []) + ["itemset"]
-        occ = _ckpt(_semi(ext, level, keys, n_level))
+        if n_level:
+            result.levels.append(level)
+            result.sizes.append(n_level)
+        if not n_level or k == max_size:
+            occ.unpersist()
+            return result
+        kept = _ckpt(occ.join(level.drop("support"), _kept_columns(occ)[1:] + ["itemset"], "left_semi"))
+        occ.unpersist()
         k += 1
-    return result
+        if k > 2:
+            occ = _basket_extensions(kept, k)
+        else:
+            occ = _basket_pairs(kept, hot_basket_items)
+            if n_buckets is not None and chunk_sizes is None:
+                occ = _in_full_buckets(occ, s, n_buckets)
 
 
 def frequent_single_items(items: DataFrame, s: int) -> DataFrame:
@@ -220,39 +189,40 @@ def cooccurring_pairs(items: DataFrame, min_item_support: int = 1,
     """Exact support of every pair of items (each in at least
     ``min_item_support`` baskets) occurring together in a basket:
     ``item_a < item_b, support``. One extension level of the miner."""
-    freq = frequent_single_items(items, min_item_support).select("item")
-    n = freq.count()
-    prep = _prepare(items, freq, n, False, hot_basket_items)
-    ext = _extend(prep.occ, prep.right, False)
-    return (_count(ext, False)
+    return (_count(_frequent_item_pairs(items, min_item_support, hot_basket_items))
             .select(F.col("itemset")[0].alias("item_a"), F.col("itemset")[1].alias("item_b"), "support"))
 
 
+def _frequent_item_pairs(items: DataFrame, s: int, hot_basket_items: int = HOT_BASKET_ITEMS) -> DataFrame:
+    kept = _ckpt(prune_baskets(items, s))
+    return _basket_pairs(kept.withColumnRenamed("item", "last"), hot_basket_items)
+
+
 def frequent_pairs(items: DataFrame, s: int, n_buckets: int | None = None) -> DataFrame:
     """Pairs of items contained together in at least ``s`` baskets:
     ``itemset`` (two items ascending) and ``support``.
 
-    With ``n_buckets`` a hash-bucket prefilter (Park, Chen and Yu, 1995) runs
-    first: pair occurrences are counted per bucket
-    ``pmod(xxhash64(a, b), n_buckets)`` and only occurrences in buckets whose
-    total reaches ``s`` are counted per pair. A bucket's total is at least the
-    support of each pair in it, so no frequent pair is lost and the result is
-    the same as without the prefilter.
+    With ``n_buckets`` only occurrences in full hash buckets are counted per
+    pair; the result is the same.
     """
     _check_support(s)
-    if n_buckets is None:
-        return (cooccurring_pairs(items, s)
-                .where(F.col("support") >= s)
-                .select(F.array("item_a", "item_b").alias("itemset"), "support"))
-    freq = frequent_single_items(items, s).select("item")
-    prep = _prepare(items, freq, freq.count(), False, HOT_BASKET_ITEMS)
-    occ = (_extend(prep.occ, prep.right, False)
-           .withColumn("bucket", F.pmod(F.xxhash64("itemset"), F.lit(n_buckets))))
-    buckets = (occ.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") >= s).select("bucket"))
-    # at most n_buckets rows
-    kept = occ.join(F.broadcast(buckets), "bucket", "left_semi")
-    return _count(kept, False).where(F.col("support") >= s).select("itemset", "support")
+    pairs = _frequent_item_pairs(items, s)
+    if n_buckets is not None:
+        pairs = _in_full_buckets(pairs, s, n_buckets)
+    return _count(pairs).where(F.col("support") >= s)
+
+
+def pair_buckets(items: DataFrame, s: int, n_buckets: int) -> DataFrame:
+    """What the prefilter sees in each bucket: ``bucket, n_occurrences,
+    is_kept, n_frequent_pairs``."""
+    pairs = cooccurring_pairs(items, s)
+    found = (pairs.groupBy(pair_bucket("item_a", n_buckets).alias("bucket"))
+             .agg(F.sum("support").alias("n"), F.count_if(F.col("support") >= s).alias("frequent")))
+    n = F.coalesce("n", F.lit(0))
+    return (items.sparkSession.range(n_buckets).select(F.col("id").cast("int").alias("bucket"))
+            .join(found, "bucket", "left")
+            .select("bucket", n.alias("n_occurrences"), (n >= s).alias("is_kept"),
+                    F.coalesce("frequent", F.lit(0)).alias("n_frequent_pairs")))
 
 
 def itemset_support(itemsets: DataFrame, items: DataFrame) -> DataFrame:
@@ -266,11 +236,11 @@ def itemset_support(itemsets: DataFrame, items: DataFrame) -> DataFrame:
     """
     sup = items.groupBy("item").agg(F.count(F.lit(1)).alias("_sup"))
     exploded = itemsets.select("itemset", F.explode("itemset").alias("item")).join(sup, "item")
-    anchor = (exploded.groupBy("itemset")
-              .agg(F.min(F.struct("_sup", "item"))["item"].alias("anchor"),
-                   F.count(F.lit(1)).alias("_k")))
+    # an itemset with an item that is in no basket never finds all its items
+    anchor = (exploded.groupBy("itemset").agg(F.min(F.struct("_sup", "item"))["item"].alias("anchor"))
+              .withColumn("_k", F.size(F.array_distinct("itemset"))))
     holders = anchor.join(items.withColumnRenamed("item", "anchor"), "anchor")
-    others = (holders.select("itemset", "basket", "_k", F.explode("itemset").alias("item"))
+    others = (holders.select("itemset", "basket", "_k", F.explode(F.array_distinct("itemset")).alias("item"))
               .join(items, ["basket", "item"], "left_semi"))
     contained = (others.groupBy("itemset", "basket", "_k").agg(F.count(F.lit(1)).alias("_found"))
                  .where(F.col("_found") == F.col("_k")))
@@ -338,52 +308,79 @@ def drop_one_subsets(itemset: str) -> F.Column:
                        lambda i: F.filter(arr, lambda x, j: j != i))
 
 
-def chunk_sizes(items: DataFrame, n_chunks: int) -> DataFrame:
-    """Baskets per SON chunk: ``chunk, n_chunk``."""
-    return (_with_chunk(items, n_chunks).select("basket", "chunk").distinct()
-            .groupBy("chunk").agg(F.count(F.lit(1)).alias("n_chunk")))
+def counted_candidates(items: DataFrame, s: int) -> DataFrame:
+    """Every candidate of three or more items, whose one-smaller subsets are all
+    frequent, with its support: ``itemset, size, support``."""
+    level, k = _ckpt(frequent_pairs(items, s)), 2
+    out = empty_itemsets(items.sparkSession)
+    while True:
+        found = _ckpt(itemset_support(apriori_candidates(level, k), items))
+        if found.isEmpty():
+            return out
+        k += 1
+        out = out.unionByName(found.select("itemset", F.lit(k).alias("size"), "support"))
+        level = found.where(F.col("support") >= s)
+
+
+def merged_chunks(sizes: list[int], s: int) -> list[int]:
+    """The new chunk of each chunk, so that every local threshold is above 1.
+
+    A chunk with a share of 1/s of all baskets or less would call every subset
+    of its baskets frequent. Small chunks are put together until they have more;
+    what is left over joins the last chunk. With s = 1 there is one chunk.
+    """
+    new, chunk, held = [0] * len(sizes), 0, 0
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        new[i] = chunk
+        held += sizes[i]
+        if held * s > sum(sizes):
+            chunk, held = chunk + 1, 0
+    last = max(0, chunk - 1)
+    return [min(c, last) for c in new]
 
 
 def son_candidates(items: DataFrame, s: int, n_chunks: int = 2,
                    max_size: int | None = None) -> tuple[DataFrame, int]:
     """SON first pass: itemsets frequent in at least one chunk of baskets at
-    the proportionally scaled threshold. Chunks are ``pmod(xxhash64(basket),
-    n_chunks)``. Returns ``(itemset rows, number of baskets)``.
+    the proportionally scaled threshold. Returns ``(itemset rows, number of
+    baskets)``.
 
-    Raises ``ValueError`` when a chunk's scaled threshold would be 1 or less,
-    since every subset of every basket of that chunk would then qualify.
+    Chunks are ``pmod(xxhash64(basket), n_chunks)``, of which small ones are merged.
     """
     _check_support(s)
     spark = items.sparkSession
-    sizes = _ckpt(chunk_sizes(items, n_chunks))
-    rows = sizes.collect()  # at most n_chunks rows
-    n = sum(r["n_chunk"] for r in rows)
-    if n == 0:
-        return spark.createDataFrame([], "itemset array<string>"), 0
-    small = [r["chunk"] for r in rows if s * r["n_chunk"] <= n]
-    if small:
-        raise ValueError(f"chunks {small} would have a local threshold of 1 or less; "
-                         f"use fewer chunks than s={s}")
-    res = levelwise(_with_chunk(items, n_chunks), s, n_chunks=n_chunks, chunk_sizes=sizes,
-                    n_baskets=n, max_size=max_size)
+    chunk = F.pmod(F.xxhash64("basket"), F.lit(n_chunks)).cast("int")
+    rows = items.select("basket", chunk.alias("chunk")).distinct().groupBy("chunk").count().collect()
+    sizes = [0] * n_chunks
+    for row in rows:  # at most n_chunks
+        sizes[row["chunk"]] = row["count"]
     out = spark.createDataFrame([], "itemset array<string>")
+    if not rows:
+        return out, 0
+    new = merged_chunks(sizes, s)
+    held = [(c, sum(size for size, to in zip(sizes, new, strict=True) if to == c)) for c in sorted(set(new))]
+    chunked = items.select("basket", "item", F.array(*map(F.lit, new))[chunk].alias("chunk"))
+    res = levelwise(chunked, s, chunk_sizes=spark.createDataFrame(held, "chunk int, n_chunk long"),
+                    n_baskets=sum(sizes), max_size=max_size)
     for lvl in res.levels:
         out = out.unionByName(lvl.select("itemset"))
-    return out.distinct(), n
+    return out.distinct(), sum(sizes)
 
 
 def frequent_itemsets(items: DataFrame, s: int, method: str = "levelwise",
-                      n_chunks: int = 2, max_size: int | None = None) -> DataFrame:
+                      n_chunks: int = 2, max_size: int | None = None,
+                      n_buckets: int | None = None) -> DataFrame:
     """All itemsets with support >= ``s``: ``itemset`` (items ascending in
     code-point order), ``size``, ``support``.
 
     ``method`` is ``"levelwise"`` (default), ``"son"`` (two passes, exact) or
-    ``"fpgrowth"`` (Spark ML). All three return the same rows.
+    ``"fpgrowth"`` (Spark ML). All three return the same rows. ``n_buckets``
+    gives level-wise mining a hash-bucket prefilter for pairs, with the same rows.
     """
     _check_support(s)
     spark = items.sparkSession
     if method == "levelwise":
-        return levelwise(items, s, max_size=max_size).itemsets(spark)
+        return levelwise(items, s, max_size=max_size, n_buckets=n_buckets).itemsets(spark)
     if method == "son":
         cands, n = son_candidates(items, s, n_chunks, max_size)
         if n == 0:

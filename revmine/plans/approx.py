@@ -18,11 +18,12 @@ def approx_distinct_users(spark: SparkSession, data_dir: str, rsd: float = DISTI
     return r.agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("n_users"))
 
 
-def approx_distinct_reviewers_per_business(spark: SparkSession, data_dir: str,
-                                           rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_reviewers_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviewers of each business from one sketch each, which counts
+    exactly while a business has few; beyond that a standard error is 1.6%."""
     r = tables.reviews(spark, data_dir)
     return r.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("n_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 12)).cast("double").alias("n_users"))
 
 
 def approx_review_count_quantiles(spark: SparkSession, data_dir: str,

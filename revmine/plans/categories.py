@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from ..functions import dates
 from ..functions.categories import category_pieces
 from ..operators.counting import top_k
-from ..operators.dedup import dedup_businesses
+from ..operators.dedup import dedup_businesses, latest_by_key
 from ..sources import tables
+from .ingest import valid_records
 
 
 def _businesses(spark, data_dir, *cols):
-    b = dedup_businesses(tables.businesses(spark, data_dir).select("business_id", "categories", *cols))
-    return b.where(F.col("categories").isNotNull())
+    b = tables.businesses(spark, data_dir).where(F.col("categories").isNotNull())
+    return dedup_businesses(b.select("business_id", "categories", *cols))
 
 
 def _star_sums(spark, data_dir, *keys):
@@ -66,6 +67,32 @@ def category_yearly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
                  ["category", "year"]).select("category", "year", "n_ratings", "avg_stars")
 
 
+def category_rating_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the late delivery changes every category's mean stars.
+
+    Each review counts with its stored version before, and after with the last
+    delivered one if there is any. Both are summed per business in one pass.
+    """
+    columns = ["review_id", "business_id", "stars"]
+    stored = latest_by_key(tables.reviews(spark, data_dir), "review_id", ["arrived_at", "stars", "business_id"], columns)
+    delivered = latest_by_key(valid_records(tables.review_lines(spark, data_dir)), "review_id", ["line_id"], columns)
+    both = (stored.withColumn("_new", F.lit(False)).union(delivered.withColumn("_new", F.lit(True)))
+            .groupBy("review_id").agg(F.max_by(F.struct("business_id", "stars"), "_new").alias("after"),
+                                      F.max_by(F.struct("business_id", "stars"), F.when(~F.col("_new"), 1)).alias("before")))
+    versions = both.select(F.explode(F.array(F.struct(F.lit(0).alias("when"), "before.*"),
+                                             F.struct(F.lit(1).alias("when"), "after.*"))).alias("v")).select("v.*")
+    sums = [agg(F.when(F.col("when") == i, F.col("stars"))).alias(name) for i, agg, name in (
+        (0, F.count, "n_before"), (1, F.count, "n_after"), (0, F.sum, "sum_before"), (1, F.sum, "sum_after"))]
+    per_business = versions.where(F.col("stars").isNotNull()).groupBy("business_id").agg(*sums)
+    per_category = (per_business.join(_businesses(spark, data_dir), "business_id")
+                    .select(F.explode(category_pieces("categories")).alias("category"), "n_before", "n_after",
+                            "sum_before", "sum_after")
+                    .groupBy("category").agg(*(F.sum(c).alias(c) for c in ("n_before", "n_after", "sum_before", "sum_after"))))
+    return per_category.select("category", "n_before", "n_after",
+                               F.try_divide("sum_before", "n_before").alias("avg_before"),
+                               F.try_divide("sum_after", "n_after").alias("avg_after"))
+
+
 def category_business_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct businesses carrying each category piece."""
     pieces = business_categories(spark, data_dir).distinct()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.categories import category_pieces
 from ..operators import itemsets as I
 from ..operators.baskets import basket_arrays, basket_items, qualified_baskets, state_pairs
 from ..operators.dedup import dedup_businesses
+from ..session import checkpoint_dir
 from ..sources import tables
 from ..sources.pairs import parse_pair_lines
 
@@ -72,7 +73,9 @@ def frequent_item_pair_supports(spark: SparkSession, data_dir: str, s: int = 8)
 
 
 def apriori_triple_candidates(spark: SparkSession, data_dir: str, s: int = 8) -> DataFrame:
-    return I.apriori_triple_candidates(frequent_pairs(spark, data_dir, s))
+    pairs = frequent_pairs(spark, data_dir, s)
+    checkpoint_dir(spark)
+    return I.apriori_triple_candidates(pairs.checkpoint())  # joined with itself several times
 
 
 def son_candidates(spark: SparkSession, data_dir: str, s: int = 8, n_chunks: int = 2) -> DataFrame:
@@ -81,9 +84,27 @@ def son_candidates(spark: SparkSession, data_dir: str, s: int = 8, n_chunks: int
     return cands.select("itemset", F.size("itemset").cast("int").alias("size"))
 
 
+def apriori_candidates(spark: SparkSession, data_dir: str, s: int = 8) -> DataFrame:
+    """The candidates of every mining level after the pairs, with their support."""
+    return I.counted_candidates(checkin_items(spark, data_dir), s)
+
+
+def itemset_support(spark: SparkSession, data_dir: str, s: int = 8) -> DataFrame:
+    """How many users reviewed all businesses of each set that users visit together."""
+    found = I.levelwise(checkin_items(spark, data_dir), s).itemsets(spark)
+    reviewed = I.itemset_support(found, basket_items(tables.reviews(spark, data_dir), "user_id", "business_id"))
+    return (found.withColumnRenamed("support", "checkin_support")
+            .join(reviewed.withColumnRenamed("support", "review_support"), "itemset"))
+
+
+def pair_bucket_report(spark: SparkSession, data_dir: str, s: int = 8, n_buckets: int = 20) -> DataFrame:
+    """What the hash-bucket prefilter of pair mining keeps in each bucket."""
+    return I.pair_buckets(checkin_items(spark, data_dir), s, n_buckets)
+
+
 def frequent_business_sets(spark: SparkSession, data_dir: str, s: int = 8,
-                           method: str = "levelwise") -> DataFrame:
-    return I.frequent_itemsets(checkin_items(spark, data_dir, USER_BASKETS), s, method=method)
+                           method: str = "levelwise", n_buckets: int | None = None) -> DataFrame:
+    return I.frequent_itemsets(checkin_items(spark, data_dir, USER_BASKETS), s, method=method, n_buckets=n_buckets)
 
 
 def frequent_user_sets(spark: SparkSession, data_dir: str, s: int = 8,
@@ -104,6 +125,26 @@ def closed_frequent_business_sets(spark: SparkSession, data_dir: str, s: int = 8
     return I.closed_itemsets(frequent_business_sets(spark, data_dir, s))
 
 
+def business_recommendations(spark: SparkSession, data_dir: str, s: int = 8,
+                             min_confidence: float = 0.5) -> DataFrame:
+    """Recommend to every user the businesses that visitors of the same places also visited.
+
+    A rule applies when the user's basket holds its whole antecedent, which is
+    checked as set containment with an equi-join on the antecedent's first item.
+    """
+    items = checkin_items(spark, data_dir)
+    rules = (I.association_rules(I.frequent_itemsets(items, s), 1, min_confidence)
+             .groupBy("consequent", "antecedent").agg(F.max("confidence").alias("confidence")))
+    parts = rules.select("antecedent").distinct().select("antecedent", F.explode("antecedent").alias("item"))
+    holders = (parts.join(items, "item").groupBy("antecedent", "basket").agg(F.count(F.lit(1)).alias("n"))
+               .where(F.col("n") == F.size("antecedent")))
+    found = (holders.join(rules, "antecedent").groupBy("basket", F.col("consequent").alias("item"))
+             .agg(F.max("confidence").alias("confidence")).join(items, ["basket", "item"], "left_anti"))
+    order = Window.partitionBy("basket").orderBy(F.desc("confidence"), "item")
+    return found.select(F.col("basket").alias("user_id"), F.col("item").alias("business_id"), "confidence",
+                        F.row_number().over(order).alias("rank"))
+
+
 def business_association_rules(spark: SparkSession, data_dir: str, s: int = 8,
                                min_confidence: float = 0.5) -> DataFrame:
     items = checkin_items(spark, data_dir)
@@ -114,8 +155,8 @@ def business_association_rules(spark: SparkSession, data_dir: str, s: int = 8,
 def frequent_category_sets(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Category sets carried by at least ``ceil(min_share * N)`` of the ``N``
     businesses with categories; items are the distinct non-empty pieces."""
-    b = dedup_businesses(tables.businesses(spark, data_dir).select("business_id", "categories")) \
-        .where(F.col("categories").isNotNull())
+    b = dedup_businesses(tables.businesses(spark, data_dir).where(F.col("categories").isNotNull())
+                         .select("business_id", "categories"))
     n = b.count()
     if n == 0:
         return I.empty_itemsets(spark)
@@ -134,8 +175,8 @@ def state_frequent_business_sets(spark: SparkSession, data_dir: str, s: int = 8)
     run over those baskets therefore equals a separate run per state, and the
     state of an itemset is the state of any of its items.
     """
-    biz = dedup_businesses(tables.businesses(spark, data_dir).select("business_id", "state")) \
-        .where(F.col("state").isNotNull())
+    biz = dedup_businesses(tables.businesses(spark, data_dir).where(F.col("state").isNotNull())
+                           .select("business_id", "state"))
     pairs = tables.reviews(spark, data_dir).select("user_id", "business_id").join(biz, "business_id")
     items = pairs.select(F.concat_ws("\u0001", "state", "user_id").alias("basket"),
                          F.col("business_id").alias("item")).distinct()

@@ -116,17 +116,19 @@ def review_summary(spark: SparkSession, data_dir: str, y: int = 2018, m: int = 1
     """One-row report: total rows, rows in year ``y``, distinct users, the
     ``m`` top users with their counts and the ``n`` top words.
 
-    The three scalars come from one aggregation over the review table; the
+    One count per user gives the three scalars and the top users; the
     two rankings are top-k plans whose ``m`` and ``n`` rows are folded into
     arrays and attached to the one-row scalar result.
     """
     from .text import top_words
 
     r = tables.reviews(spark, data_dir)
-    scalars = r.agg(F.count(F.lit(1)).alias("n_reviews"),
-                    F.count_if(dates.mentions_year("date", y)).cast("long").alias("n_reviews_in_year"),
-                    F.count_distinct("user_id").alias("n_users"))
-    users = top_users(spark, data_dir, m).agg(
+    per_user = r.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_reviews"),
+                                        F.count_if(dates.mentions_year("date", y)).alias("_in_year"))
+    scalars = per_user.agg(F.coalesce(F.sum("n_reviews"), F.lit(0)).alias("n_reviews"),
+                           F.coalesce(F.sum("_in_year"), F.lit(0)).alias("n_reviews_in_year"),
+                           F.count("user_id").alias("n_users"))
+    users = top_k(per_user, m, [F.desc("n_reviews"), F.asc("user_id")]).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "user_id", "n_reviews"))),
                     lambda x: F.struct(x["user_id"].alias("user_id"), x["n_reviews"].alias("n_reviews")))
         .alias("top_users"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import pieces, review_tokens as _tokens, stopword_set
+from ..functions.text import pieces, review_tokens as _tokens, stopword_set, token_counts
 from ..operators.counting import top_k, top_k_per_group
 from ..sources import tables
 
@@ -26,8 +26,7 @@ def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every kept token over all review rows."""
     r = tables.reviews(spark, data_dir)
-    toks = _tokens(r, stopword_scan(spark, data_dir))
-    return toks.groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    return token_counts(r, stopword_scan(spark, data_dir)).select(F.col("token").alias("word"), "n")
 
 
 def top_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -36,6 +35,21 @@ def top_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
         .select("rank", "word", "n")
 
 
+def business_keywords(spark: SparkSession, data_dir: str, n: int = 10, min_businesses: int = 5) -> DataFrame:
+    """The ``n`` words of each business's reviews with the highest tf-idf over businesses.
+
+    ``tf`` counts a word in the business's reviews; words of fewer than
+    ``min_businesses`` businesses are left out.
+    """
+    counts = token_counts(tables.reviews(spark, data_dir), stopword_scan(spark, data_dir), ("business_id",))
+    spread = counts.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_businesses)
+    businesses = counts.agg(F.count_distinct("business_id")).first()[0]
+    score = F.round(F.col("n") * F.log(F.lit(businesses) / F.col("df")), 6)
+    scored = counts.join(spread, "token").select("business_id", "token", F.col("n").alias("tf"), score.alias("score"))
+    return top_k_per_group(scored, "business_id", n, [F.desc("score"), F.asc("token")]) \
+        .select("business_id", "rank", "token", "tf", "score")
+
+
 def word_review_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review rows using each kept token at least once. Tokens are made
     distinct within each row before exploding, so no shuffle is needed to
@@ -43,8 +57,8 @@ def word_review_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     r = tables.reviews(spark, data_dir).where(F.col("text").isNotNull())
     toks = (r.select(F.explode(F.array_distinct(pieces("text"))).alias("token"))
             .where(F.col("token") != ""))
-    toks = toks.join(stopword_scan(spark, data_dir).withColumnRenamed("word", "token"), "token", "left_anti")
-    return toks.groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n_reviews"))
+    counts = toks.groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n_reviews"))
+    return counts.join(stopword_scan(spark, data_dir), "word", "left_anti")
 
 
 def top_words_by_stars(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -52,8 +66,7 @@ def top_words_by_stars(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     runs as a partial window-group limit before its shuffle, so a rating
     with many distinct words sends only ``n`` rows per task."""
     r = tables.reviews(spark, data_dir).where(F.col("stars").isNotNull())
-    toks = _tokens(r, stopword_scan(spark, data_dir), keep=("stars",))
-    counts = toks.groupBy("stars", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    counts = token_counts(r, stopword_scan(spark, data_dir), ("stars",)).withColumnRenamed("token", "word")
     return top_k_per_group(counts, "stars", n, [F.desc("n"), F.asc("word")]) \
         .select("stars", "rank", "word", "n")
 

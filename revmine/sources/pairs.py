@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HEADER_FIELD = "user_id"
+# unquoted, and ids exactly as they are: no trimming, an empty id as nothing
+PAIR_CSV_OPTIONS = {"header": "true", "quote": "", "escape": "", "emptyValue": "",
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def parse_pair_lines(lines: DataFrame, line_col: str = "line",
@@ -41,6 +44,4 @@ def write_pair_csv(pairs: DataFrame, path: str, mode: str = "overwrite") -> None
     Each task writes its own part file, so the write scales with the data.
     """
     (pairs.select("user_id", "business_id").write.mode(mode)
-     .option("header", True).option("quote", "").option("escape", "")
-     .option("quoteAll", False)
-     .csv(path))
+     .options(**PAIR_CSV_OPTIONS).csv(path))

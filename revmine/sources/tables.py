@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 REVIEWS = "reviews"
 BUSINESSES = "businesses"
 REVIEW_LINES = "review_lines"
+DELIVERY_LINES = "delivery_lines"
 PAIR_LINES = "pair_lines"
 STOPWORDS = "stopwords"
 

@@ -1,6 +1,7 @@
 """Frequent-itemset miners against brute force on small random baskets."""
 
 import itertools
+from zlib import crc32
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -46,12 +47,23 @@ def test_methods_agree_with_brute_force(spark, baskets, s):
     items = to_items(spark, baskets)
     assert rows(I.frequent_itemsets(items, s, "levelwise")) == want
     assert rows(I.frequent_itemsets(items, s, "fpgrowth")) == want
-    if all(s * n > len(baskets) for n in _chunk_counts(spark, items)):
-        assert rows(I.frequent_itemsets(items, s, "son")) == want
+    assert rows(I.frequent_itemsets(items, s, "son")) == want
+    assert rows(I.frequent_itemsets(items, s, n_buckets=3)) == want
 
 
-def _chunk_counts(spark, items):
-    return [r["n_chunk"] for r in I.chunk_sizes(items, 2).collect()]
+@pytest.mark.parametrize("sizes", [[5, 5], [1, 99], [0, 7], [3, 3, 3, 90, 1], [10] * 12, [1]])
+@pytest.mark.parametrize("s", [1, 2, 3, 20])
+def test_merged_chunks_have_thresholds_above_one(sizes, s):
+    new = I.merged_chunks(sizes, s)
+    held = [sum(n for n, c in zip(sizes, new, strict=True) if c == chunk) for chunk in set(new)]
+    assert len(held) == 1 or all(s * n > sum(sizes) for n in held)
+    assert set(new) == set(range(len(held)))
+
+
+def test_son_with_many_small_chunks(spark):
+    baskets = {f"u{i}": {"a", "b"} | ({"c"} if i % 3 else {"d"}) for i in range(9)}
+    for s in (1, 2, 3):
+        assert rows(I.frequent_itemsets(to_items(spark, baskets), s, "son", n_chunks=7)) == brute(baskets, s)
 
 
 def test_hot_basket_salting_keeps_counts(spark):
@@ -123,7 +135,28 @@ def test_bucket_prefilter_equals_exact_pairs(spark):
 def test_itemset_support_by_containment(spark):
     baskets = {"u1": {"a", "b", "c"}, "u2": {"a", "b"}, "u3": {"a", "c"}, "u4": {"d"}}
     items = to_items(spark, baskets)
-    sets = spark.createDataFrame([(["a"],), (["a", "b"],), (["a", "b", "c"],), (["b", "d"],), (["c"],)],
+    sets = spark.createDataFrame([(["a"],), (["a", "b"],), (["a", "b", "c"],), (["b", "d"],), (["c"],), (["b", "zz"],)],
                                  "itemset array<string>")
     got = rows(I.itemset_support(sets, items))
-    assert got == {("a",): 3, ("a", "b"): 2, ("a", "b", "c"): 1, ("b", "d"): 0, ("c",): 2}
+    assert got == {("a",): 3, ("a", "b"): 2, ("a", "b", "c"): 1, ("b", "d"): 0, ("c",): 2, ("b", "zz"): 0}
+
+
+def test_candidates_of_every_level(spark):
+    baskets = {f"u{i}": {x for j, x in enumerate("abcdef") if i % (j + 2)} for i in range(40)}
+    everything = brute(baskets, 1)
+    frequent = {k for k, n in everything.items() if n >= 12}
+    want = {c: everything.get(c, 0) for k in range(3, 7) for c in itertools.combinations("abcdef", k)
+            if all(sub in frequent for sub in itertools.combinations(c, k - 1))}
+    assert max(map(len, want)) > 3 and min(want.values()) < 12
+    assert rows(I.counted_candidates(to_items(spark, baskets), 12)) == want
+
+
+def test_pair_buckets_account_for_all_pairs(spark):
+    baskets = {f"u{i}": {f"b{(i * j) % 11}" for j in range(1, 6)} for i in range(30)}
+    frequent = {k for k in brute(baskets, 5) if len(k) == 2}
+    got = I.pair_buckets(to_items(spark, baskets), 5, 20).collect()
+    assert sorted(r["bucket"] for r in got) == list(range(20))
+    assert sum(r["n_frequent_pairs"] for r in got) == len(frequent)
+    for r in got:
+        mine = [k for k in frequent if crc32(k[0].encode()) % 20 == r["bucket"]]
+        assert r["n_frequent_pairs"] == len(mine) and r["is_kept"] == (r["n_occurrences"] >= 5)
