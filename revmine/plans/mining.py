@@ -205,6 +205,19 @@ def business_reviewer_jaccard(spark: SparkSession, data_dir: str, min_common: in
                     (F.col("support") / (F.col("na") + F.col("nb") - F.col("support"))).alias("jaccard")))
 
 
+def state_pairs_extract(spark: SparkSession, data_dir: str, state: str = "NV",
+                        output_path: str | None = None) -> DataFrame:
+    """One ``(user_id, business_id)`` pair per review of a business in
+    ``state``; with ``output_path`` the pairs are also written there as a CSV
+    folder with header ``user_id,business_id``, replacing earlier output."""
+    from ..sources.pairs import write_pair_csv
+
+    pairs = state_pairs(tables.reviews(spark, data_dir), tables.businesses(spark, data_dir), state)
+    if output_path is not None:
+        write_pair_csv(pairs, output_path)
+    return pairs
+
+
 # DuckDB statements of the same results, over views named after the tables.
 CHECKIN_PAIRS_SQL = r"""
 (SELECT line_id, f[1] AS user_id, f[2] AS business_id
@@ -312,19 +325,17 @@ pr AS (SELECT x.business_id AS business_a, y.business_id AS business_b, count(*)
        GROUP BY 1, 2 HAVING count(*) >= 8)
 SELECT business_a, business_b, n_common, n_common / (sa.n + sb.n - n_common) AS jaccard
 FROM pr JOIN sz sa ON sa.business_id = business_a JOIN sz sb ON sb.business_id = business_b"""
-
-
-def state_pairs_extract(spark: SparkSession, data_dir: str, state: str = "NV",
-                        output_path: str | None = None) -> DataFrame:
-    """One ``(user_id, business_id)`` pair per review of a business in
-    ``state``; with ``output_path`` the pairs are also written there as a CSV
-    folder with header ``user_id,business_id``, replacing earlier output."""
-    from ..sources.pairs import write_pair_csv
-
-    pairs = state_pairs(tables.reviews(spark, data_dir), tables.businesses(spark, data_dir), state)
-    if output_path is not None:
-        write_pair_csv(pairs, output_path)
-    return pairs
 ACTIVE_USER_ITEMSETS_SQL = levelwise_itemsets_sql(f"""
 (SELECT b, i FROM (SELECT DISTINCT user_id AS b, business_id AS i FROM {_NV_PAIRS_SQL})
  QUALIFY count(*) OVER (PARTITION BY b) > 10)""", "20")
+ITEMSET_SUPPORT_SQL = f"""
+WITH f AS ({FREQUENT_BUSINESS_SETS_SQL}),
+u AS (SELECT user_id, list(DISTINCT business_id) AS items FROM reviews GROUP BY user_id)
+SELECT itemset, size, support AS checkin_support,
+       (SELECT count(*) FROM u WHERE list_has_all(u.items, f.itemset)) AS review_support FROM f"""
+BUSINESS_RECOMMENDATIONS_SQL = f"""
+WITH r AS ({BUSINESS_ASSOCIATION_RULES_SQL}),
+u AS (SELECT b AS user_id, list(i) AS items FROM {_USER_ITEMS_SQL} GROUP BY b),
+p AS (SELECT user_id, consequent AS business_id, max(confidence) AS confidence FROM u JOIN r
+      ON list_has_all(items, antecedent) AND NOT list_contains(items, consequent) GROUP BY user_id, consequent)
+SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY confidence DESC, business_id) AS INTEGER) AS rank FROM p"""

@@ -126,3 +126,14 @@ SELECT stars, CAST(rank AS INTEGER) AS rank, word, n FROM (
           FROM reviews WHERE text IS NOT NULL AND stars IS NOT NULL)
         WHERE token <> '' AND token NOT IN {_STOPWORDS_SQL} GROUP BY stars, token))
 WHERE rank <= 10"""
+BUSINESS_KEYWORDS_SQL = f"""
+WITH t AS (SELECT business_id, unnest(string_split({NORMALIZED_TEXT_SQL}, ' ')) AS token
+           FROM reviews WHERE text IS NOT NULL),
+c AS (SELECT business_id, token, count(*) AS tf FROM t
+      WHERE token <> '' AND token NOT IN {_STOPWORDS_SQL} GROUP BY business_id, token),
+d AS (SELECT token, count(*) AS df FROM c GROUP BY token HAVING count(*) >= 5),
+s AS (SELECT business_id, token, tf, round(tf * ln((SELECT count(DISTINCT business_id) FROM c) / df), 6) AS score
+      FROM c JOIN d USING (token))
+SELECT business_id, CAST(rank AS INTEGER) AS rank, token, tf, score
+FROM (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY score DESC, token) AS rank FROM s)
+WHERE rank <= 10"""
