@@ -105,6 +105,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     name = ["level", "a", "b", "n"]
     firsts = (named.groupBy(*name).agg(F.min(F.struct(*DOC, "at")).alias("kept"), F.count("*").alias("copies"))
               .where("copies > 1").drop("copies"))
+    firsts = stored(firsts, folder, "firsts")  # a join of its own, so that the copies of a common run can be split
     later = named.join(firsts, name).where(F.struct(*DOC, "at") != F.col("kept")).select(*DOC, "at", "end")
     order = Window.partitionBy(*DOC).orderBy("at", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
