@@ -233,7 +233,6 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
                .join(roots.withColumnRenamed("node", "key"), "key", "left")
                .withColumn("root", F.coalesce("root", "key")))
     smallest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
-    # only classes with other members than one document need a lookup
     named = classes.join(smallest, "root").select("key", "component_id")
     return (profile.join(named, "key", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),

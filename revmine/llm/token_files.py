@@ -17,6 +17,7 @@ id stay apart, in the order of their texts. An empty table writes no file.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from revmine.llm.storage import attempt_name, new_folder, open_input, open_output
 
+SYMBOLS = "".join(chr(b) for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'")
 MANIFEST = "part int, name string, width int, documents long, tokens long"
 READ_ROWS = 2_000
 
@@ -40,7 +42,7 @@ class WordEncoder:
     spaces are given to the tokenizer whole. ``keep`` bounds the words remembered.
     """
 
-    def __init__(self, path: str, end_id: int, keep: int = 800_000):
+    def __init__(self, path: str, end_id: int, keep: int = 1_600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -49,10 +51,10 @@ class WordEncoder:
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.dtype = np.dtype("<u2" if max(self.whole.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self.end = self._bytes([end_id])
-        self.keep, self.known = keep, {}
+        self.keep, self.known, self.ends = keep, {}, {}
 
     def _bytes(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
+        return array(self.dtype.char, ids).tobytes()
 
     def _pack(self, texts: list[str], tokenizer=None) -> list[bytes]:
         found = (tokenizer or self.whole).encode_batch_fast(texts, add_special_tokens=False)
@@ -61,16 +63,26 @@ class WordEncoder:
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > self.keep:
             self.known.clear()
+            self.ends.clear()
         words = words.difference(self.known)
-        for plain, tokenizer in ((True, self.letters), (False, self.whole)):
-            some = [w for w in words if w.isalpha() == plain]
-            self.known.update(zip(some, self._pack([" " + w for w in some], tokenizer), strict=True))
+        # symbols after a word's letters are a pre-token of their own, so the letters are encoded alone
+        cores = {w: w.rstrip(SYMBOLS) for w in words if not w.isalpha()}
+        split = {w: core for w, core in cores.items() if core.isalpha()}
+        plain = list(words.difference(cores).union(split.values()).difference(self.known))
+        self.known.update(zip(plain, self._pack([" " + w for w in plain], self.letters), strict=True))
+        for word, core in split.items():
+            end = word[len(core):]
+            if end not in self.ends:
+                self.ends[end] = self._pack([end])[0]
+            self.known[word] = self.known[core] + self.ends[end]
+        others = list(cores.keys() - split.keys())
+        self.known.update(zip(others, self._pack([" " + w for w in others]), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of each text, with the end id."""
         whole = [not t or "  " in t for t in texts]
         words = [[] if w else t.split(" ") for t, w in zip(texts, whole, strict=True)]
-        self._learn({w for some in words for w in some[1:]})
+        self._learn(set().union(*words))
         heads = self._pack([(t or "") if w else some[0]
                             for t, w, some in zip(texts, whole, words, strict=True)])
         return [b"".join([head, *map(self.known.__getitem__, some[1:]), self.end])
