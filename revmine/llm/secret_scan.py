@@ -53,9 +53,22 @@ STEPS = {pair for row in WALKS for pair in zip(row, row[1:], strict=False)}
 STEPS |= {(b, a) for a, b in STEPS}
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0[1-9]|1[0-2])(?:[-/._]?(?:0[1-9]|[12]\d|3[01]))?)?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:19|20)\d\d")
-# a run of letters that reads like a word: one of the 100,000 or so in a dictionary
-WORDLIKE = re.compile(r"(?:[b-df-hj-np-tv-xz]{0,4}[aeiouy]{1,3}){1,6}[b-df-hj-np-tv-xz]{0,4}")
-WORDLIKE_BITS = 17.0
+# bits that a letter takes after another one, a row for each first letter from a to z: counted
+# over the distinct words of English, German, French and Spanish program messages
+LETTER_BITS = """
+    75448756575343758344567867 27893887379378389457397979 39683992395599289574599989 38862887378677379558488979
+    56445667587453758234667577 39873479299488369455499979 36872965497574479456397979 28972997398566399565497979
+    45454558886452467444858786 27872997387987369769387989 28873874397687369555496969 27762779298478379954479969
+    24882889399757349867498989 38433638476786489843578967 65558657686442658345466878 29773775498489359355499989
+    49887989599799787887096999 36652768396656379554577977 38483784396678458743477968 39782885398688489455498967
+    45564657476443759344977777 28781889299787379678699889 18872976398785489569598979 36463686297769539662686679
+    27674979487644349645488979 27782976398687498886395977
+""".split()
+# bits that each pair saves over a random letter, less what it must save to read like a word
+WORDLIKE = {chr(97 + a) + chr(97 + b): log2(26) - int(bits) - 0.8
+            for a, row in enumerate(LETTER_BITS) for b, bits in enumerate(row)}
+WORD_BITS = 17.0              # one of the 100,000 or so words in a dictionary
+SHORTEST_GUESS, USUAL_GUESS, LONGEST_GUESS = 4, 8, 24
 DATE_BITS = {4: log2(130), 6: log2(130 * 12), 7: log2(130 * 12) + 1}
 FULL_DATE_BITS = log2(130 * 365)
 
@@ -71,6 +84,11 @@ def _runs(value: str, linked) -> list[tuple[int, int]]:
     return runs
 
 
+def _word_bits(length: int, fit: float, switches: int) -> float:
+    """Price of a run of letters as a word: more if it is long, reads unlike one or mixes cases."""
+    return WORD_BITS + 2 * max(0, length - USUAL_GUESS) + 2 * max(0.0, -fit) + 4 * switches
+
+
 def guess_bits(value: str) -> float:
     """Base-2 logarithm of the guesses that the cheapest segmentation of ``value`` takes."""
     low = value.lower()
@@ -85,15 +103,21 @@ def guess_bits(value: str) -> float:
     for start, end in _runs(low, lambda a, b: (a, b) in STEPS):
         for stop in range(start + 3, end + 1):
             edges.setdefault(stop, []).append((start, log2(47 * 2) + log2(stop - start)))
-    for m in WORDLIKE.finditer(low):
-        if m.end() - m.start() >= 4:
-            edges.setdefault(m.end(), []).append((m.start(), WORDLIKE_BITS))
     for start in range(n - 3):
         if (value[start].isdigit()) and (m := DATE.match(value, start)):
             edges.setdefault(m.end(), []).append((start, DATE_BITS.get(m.end() - start, FULL_DATE_BITS)))
-    best = [0.0]
+    best, fit, switches, letters = [0.0], [0.0], [0], 0  # sums up to each end; letters: where their run began
     for end in range(1, n + 1):
         cost = best[end - 1] + alphabet
+        pair = WORDLIKE.get(low[end - 2:end]) if end > 1 else None
+        if pair is None:
+            letters = end - 1
+        fit.append(fit[-1] + (pair or 0.0))
+        switches.append(switches[-1] + (pair is not None and value[end - 2].isupper() != value[end - 1].isupper()))
+        for start in range(max(letters, end - LONGEST_GUESS), end - SHORTEST_GUESS + 1):
+            # a capital at the start is no mix of cases
+            bits = _word_bits(end - start, fit[end] - fit[start + 1], switches[end] - switches[start + 2])
+            cost = min(cost, best[start] + bits + 1)
         for start, bits in edges.get(end, ()):
             cost = min(cost, best[start] + bits + 1)
         for start in range(max(0, end - LONGEST_WORD), end - 1):
