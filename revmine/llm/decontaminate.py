@@ -1,10 +1,10 @@
 """Find benchmark items in training documents, copied or edited.
 
-Every run of three words of an item is counted in the whole corpus, and the
-rarest of each few neighbouring ones becomes a seed, so that every stretch of an
-item has a seed however often the item was copied. Where a document has a seed,
+Every run of three words of an item is a seed. Where a document has a seed,
 Smith-Waterman alignment compares the words around it with the item: the score is
 the aligned words' share of the item, less for each changed, added or missing one.
+Passages whose words can't reach the least score in any order are not aligned. An
+edited copy without three words in a row as they stand in the item is not found.
 
 Words are runs of letters and digits, A-Z in lower case. Null and empty texts hold
 no item, and items without words are in no document. Equal items are each reported.
@@ -24,7 +24,6 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 from revmine.llm.words import LETTERS, ngrams, pieces, word_hashes
 
 SEED_WORDS = 3
-STRIDE = 2                    # neighbouring seeds of which the rarest is kept
 LEAST_SCORE = 0.5
 MATCH, OTHER, GAP = 2, -1, -1
 BLOCK_BYTES = 16 << 20        # benchmark text that tasks hold at once
@@ -46,10 +45,6 @@ class Index:
     items: np.ndarray
     places: np.ndarray
 
-    def keep(self, chosen: np.ndarray) -> Index:
-        return Index(self.item_ids, self.words, self.cuts, self.seeds[chosen], self.items[chosen],
-                     self.places[chosen])
-
     def maybe(self) -> np.ndarray:
         """Which last 20 bits a seed has: most words are ruled out by this."""
         table = np.zeros(int(MASK) + 1, bool)
@@ -66,37 +61,6 @@ def index_items(item_ids: list[int], texts: list[str | None]) -> Index:
     return Index(item_ids, words, cuts, seeds[order], items[order], places[order])
 
 
-def corpus_counts(docs: DataFrame, text: str, seeds: np.ndarray) -> np.ndarray:
-    """How often each of the distinct sorted ``seeds`` occurs in all documents."""
-    maybe = np.zeros(int(MASK) + 1, bool)
-    maybe[seeds & MASK] = True
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds), np.int64)
-        for part in (p for batch in batches for p in pieces(batch.column(0))):
-            grams, _ = ngrams(*word_hashes(part, LETTERS), SEED_WORDS)
-            grams = grams[maybe[grams & MASK]]
-            at = np.minimum(np.searchsorted(seeds, grams), len(seeds) - 1)
-            total += np.bincount(at[seeds[at] == grams], minlength=len(seeds))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"seed": at, "n": total[at]})
-
-    total = np.zeros(len(seeds), np.int64)
-    found = docs.select(text).mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n"))
-    for seed, n in found.collect():  # at most one number for each seed of the block
-        total[seed] = n
-    return total
-
-
-def rarest(index: Index, counts: np.ndarray) -> Index:
-    """Keep the rarest seed of every few neighbouring ones of an item."""
-    group = index.places // STRIDE
-    order = np.lexsort((index.places, counts, group, index.items))
-    first = np.ones(len(order), bool)
-    first[1:] = (np.diff(index.items[order]) != 0) | (np.diff(group[order]) != 0)
-    return index.keep(np.sort(order[first]))
-
-
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
     """Best local alignment score, and the passage's word after it."""
     slope = np.arange(len(passage) + 1)
@@ -111,6 +75,12 @@ def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def most(passage: np.ndarray, item: np.ndarray) -> int:
+    """A score that no alignment exceeds: item words that the passage lacks can't match."""
+    total = np.concatenate([[0], np.cumsum(np.where(np.isin(item, passage), MATCH, OTHER))])
+    return int((total - np.minimum.accumulate(total)).max())
+
+
 def _windows(starts: np.ndarray, length: int, n_words: int) -> Iterator[tuple[int, int]]:
     """Stretches of a document around the places where an item would begin."""
     slack = length // 2 + 1
@@ -138,8 +108,10 @@ def find_items(texts: pa.Array, index: Index, maybe: np.ndarray, least: float) -
     for some in np.split(np.arange(len(doc)), new) if len(doc) else ():
         d, i = int(doc[some[0]]), int(item[some[0]])
         own, wanted = words[cuts[d]:cuts[d + 1]], index.words[index.cuts[i]:index.cuts[i + 1]]
-        best, end, low = max((*align(own[a:b], wanted), a) for a, b in _windows(start[some], len(wanted), len(own)))
-        score = best / (MATCH * len(wanted))
+        full = MATCH * len(wanted)
+        best, end, low = max(((*align(own[a:b], wanted), a) for a, b in _windows(start[some], len(wanted), len(own))
+                              if most(own[a:b], wanted) / full >= least), default=(0, 0, 0))
+        score = best / full
         if score >= least:
             _, back = align(own[low:low + end][::-1], wanted[::-1])
             found[d].append({"item_id": index.item_ids[i], "score": score,
@@ -175,6 +147,5 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, text: str = "text", least:
     for ids, texts in blocks:
         index = index_items(ids, texts)
         if len(index.seeds):
-            distinct, which = np.unique(index.seeds, return_inverse=True)
-            columns.append(column(rarest(index, corpus_counts(docs, text, distinct)[which])))
+            columns.append(column(index))
     return F.concat(*columns) if columns else F.array().cast(HITS)

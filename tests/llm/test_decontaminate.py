@@ -50,3 +50,18 @@ def test_copies_and_edits_are_found(spark):
     assert all(0.5 <= r.score <= 1 and r.n_words > 5 for r in found)
     assert docs.select(F.size(benchmark_hits(docs, table.limit(0)))).distinct().first()[0] == 0
     assert docs.limit(0).select(benchmark_hits(docs.limit(0), table)).collect() == []
+
+
+def edited(spark, edit):
+    """How many of 40 items are found in a text with a copy that ``edit`` has changed."""
+    rng = random.Random(5)
+    items = [[f"w{rng.randrange(3000)}" for _ in range(rng.randrange(16, 60))] for _ in range(40)]
+    docs = spark.createDataFrame([(n, " ".join(["before", *edit(item), "after"])) for n, item in enumerate(items)],
+                                 "doc_id long, text string")
+    table = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
+    hits = docs.select("doc_id", F.explode(benchmark_hits(docs, table)).alias("hit"))
+    return hits.where("doc_id = hit.item_id").count()
+
+
+def test_every_fourth_word_changed(spark):
+    assert edited(spark, lambda item: ["new" if i % 4 == 3 else w for i, w in enumerate(item)]) == 40
