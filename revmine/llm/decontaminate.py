@@ -1,10 +1,13 @@
 """Find benchmark items in training documents, copied or edited.
 
-Every run of three words of an item is a seed. Where a document has a seed,
+Every run of three words of an item is a seed, and so are three words with one
+left out before the last, which still stand where every third word was changed,
+added or dropped. An item of one or two words is a seed itself and is only found
+as it stands, within longer texts too. Where a document has a seed,
 Smith-Waterman alignment compares the words around it with the item: the score is
 the aligned words' share of the item, less for each changed, added or missing one.
 Passages whose words can't reach the least score in any order are not aligned. An
-edited copy without three words in a row as they stand in the item is not found.
+edited copy in which no seed is left is not found.
 
 Words are runs of letters and digits, A-Z in lower case. Null and empty texts hold
 no item, and items without words are in no document. Equal items are each reported.
@@ -12,7 +15,7 @@ no item, and items without words are in no document. Equal items are each report
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,9 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from revmine.llm.words import LETTERS, ngrams, pieces, word_hashes
+from revmine.llm.words import LETTERS, mixed, pieces, word_hashes
 
-SEED_WORDS = 3
+SHAPES = ((0, 1, 2), (0, 1, 3))    # places of a seed's words, from its first
+SHORT = {1: (0,), 2: (0, 1)}       # the seeds of items with so few words
+FACTORS = mixed(np.arange(1, 4, dtype=np.uint64)) | np.uint64(1)
 LEAST_SCORE = 0.5
 MATCH, OTHER, GAP = 2, -1, -1
 BLOCK_BYTES = 16 << 20        # benchmark text that tasks hold at once
@@ -44,6 +49,7 @@ class Index:
     seeds: np.ndarray
     items: np.ndarray
     places: np.ndarray
+    shapes: tuple[tuple[int, ...], ...]
 
     def maybe(self) -> np.ndarray:
         """Which last 20 bits a seed has: most words are ruled out by this."""
@@ -52,13 +58,32 @@ class Index:
         return table
 
 
+def find_seeds(words: np.ndarray, cuts: np.ndarray, shapes: Iterable[tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the seeds of each shape in all texts, and where among ``words`` they begin."""
+    left = np.repeat(cuts[1:], np.diff(cuts)) - np.arange(len(words))
+    seeds, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for shape in shapes:
+        at = np.flatnonzero(left > shape[-1])
+        total = np.zeros(len(at), np.uint64)
+        for step, factor in zip(shape, FACTORS, strict=False):
+            total += words[at + step] * factor
+        seeds.append(mixed(total))
+        places.append(at)
+    return np.concatenate(seeds), np.concatenate(places)
+
+
 def index_items(item_ids: list[int], texts: list[str | None]) -> Index:
     words, cuts = word_hashes(pa.array(texts, pa.string()), LETTERS)
-    seeds, at = ngrams(words, cuts, SEED_WORDS)
-    items = np.repeat(np.arange(len(texts)), np.diff(at))
-    places = np.arange(len(seeds)) - at[:-1][items]
+    size = np.diff(cuts)
+    short = [shape for n, shape in SHORT.items() if (size == n).any()]
+    seeds, at = find_seeds(words, cuts, SHAPES)
+    for n, shape in SHORT.items():
+        some, places = find_seeds(words, cuts, [shape])
+        own = np.repeat(size, size)[places] == n
+        seeds, at = np.concatenate([seeds, some[own]]), np.concatenate([at, places[own]])
+    items = np.searchsorted(cuts, at, side="right") - 1
     order = np.argsort(seeds, kind="stable")
-    return Index(item_ids, words, cuts, seeds[order], items[order], places[order])
+    return Index(item_ids, words, cuts, seeds[order], items[order], (at - cuts[items])[order], (*SHAPES, *short))
 
 
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
@@ -93,14 +118,15 @@ def _windows(starts: np.ndarray, length: int, n_words: int) -> Iterator[tuple[in
 def find_items(texts: pa.Array, index: Index, maybe: np.ndarray, least: float) -> list[list[dict]]:
     """The items in each text, with the best alignment of each."""
     words, cuts = word_hashes(texts, LETTERS)
-    grams, at = ngrams(words, cuts, SEED_WORDS)
-    place = np.flatnonzero(maybe[grams & MASK])
-    low, high = (np.searchsorted(index.seeds, grams[place], side) for side in ("left", "right"))
+    seeds, place = find_seeds(words, cuts, index.shapes)
+    some = maybe[seeds & MASK]
+    seeds, place = seeds[some], place[some]
+    low, high = (np.searchsorted(index.seeds, seeds, side) for side in ("left", "right"))
     times = high - low
     place = np.repeat(place, times)
     seed = np.arange(len(place)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
-    doc = np.searchsorted(at, place, side="right") - 1
-    start = place - at[doc] - index.places[seed]
+    doc = np.searchsorted(cuts, place, side="right") - 1
+    start = place - cuts[doc] - index.places[seed]
     order = np.lexsort((start, index.items[seed], doc))
     doc, item, start = doc[order], index.items[seed][order], start[order]
     found: list[list[dict]] = [[] for _ in range(len(texts))]

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from revmine.llm.decontaminate import GAP, MATCH, OTHER, align, benchmark_hits
@@ -65,3 +66,17 @@ def edited(spark, edit):
 
 def test_every_fourth_word_changed(spark):
     assert edited(spark, lambda item: ["new" if i % 4 == 3 else w for i, w in enumerate(item)]) == 40
+
+
+@pytest.mark.parametrize(("step", "edit"), [
+    (3, lambda word: ["new"]), (2, lambda word: [word, "new"]), (3, lambda word: [])], ids=["changed", "added", "dropped"])
+def test_no_three_words_in_a_row(spark, step, edit):
+    assert edited(spark, lambda item: [new for i, w in enumerate(item, 1) for new in ([w] if i % step else edit(w))]) == 40
+
+
+def test_short_items_within_longer_texts(spark):
+    docs = spark.createDataFrame([(1, "So, forty two it is"), (2, "two forty"), (3, "forty"), (4, "Paris"), (5, "in paris!"),
+                                  (6, "Forty-two")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Forty two"), (2, "Paris"), (3, "a much longer item of words")], "item_id long, text string")
+    hits = docs.select("doc_id", F.explode(benchmark_hits(docs, items)).alias("hit")).select("doc_id", "hit.*").collect()
+    assert {tuple(h) for h in hits} == {(1, 1, 1.0, 1, 2), (6, 1, 1.0, 0, 2), (4, 2, 1.0, 0, 1), (5, 2, 1.0, 1, 1)}
