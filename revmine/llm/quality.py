@@ -8,7 +8,7 @@ model, fitted on labelled documents that neither has seen, calibrates and combin
 the two scores, and every document is scored.
 
 The models are fitted on the driver, on at most ``LABELLED`` labelled and about
-``POOL`` unlabelled documents picked by a hash of their ids. Scoring covers all rows.
+``pool`` unlabelled documents picked by a hash of their ids. Scoring covers all rows.
 Labels with a null quality are left out; an id labelled twice counts as bad if either
 label says so. Null and empty texts are scored by the features that they have. Without
 labels of both kinds there is nothing to learn, and every document scores 1.
@@ -198,12 +198,16 @@ def _features(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
         [("text", pa.list_(pa.int32())), ("page", pa.list_(pa.int32()))]))
 
 
-def train(docs: DataFrame, labels: DataFrame) -> Model | None:
-    """Co-train on ``docs`` (doc_id, text, source, lang) and ``labels`` (doc_id, good)."""
+def train(docs: DataFrame, labels: DataFrame, pool: int = POOL) -> Model | None:
+    """Co-train on ``docs`` (doc_id, text, source, lang) and ``labels`` (doc_id, good).
+
+    ``pool``: about how many unlabelled documents the views label for each other. Their
+    features are held on the driver.
+    """
     known = (labels.where("good is not null and doc_id is not null").groupBy("doc_id")
              .agg(F.min(F.col("good").cast("int")).alias("good"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED))
-    share = min(1.0, POOL / max(1, docs.count()))
+    share = min(1.0, pool / max(1, docs.count()))
     picked = (docs.select("doc_id", "text", "source", "lang").join(F.broadcast(known), "doc_id", "left")
               .where(F.col("good").isNotNull() | (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20))))
     table = (picked.select(F.coalesce("good", F.lit(-1)).alias("label"), F.xxhash64("doc_id").alias("at"),

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from revmine.llm import quality
 from revmine.llm.quality import quality_scores, train
 
 
@@ -36,6 +37,16 @@ def test_held_out_accuracy(spark):
     assert min(shares[k] for k in range(3, 8)) > 0.95
 
 
+@pytest.mark.parametrize(("pool", "least", "most"), [(0, 100, 100), (200, 220, 380), (600, 600, 600)])
+def test_pool_bounds_the_unlabelled_documents(spark, monkeypatch, pool, least, most):
+    seen = []
+    monkeypatch.setattr(quality, "co_train", lambda views, label: seen.append(len(label)))
+    docs = spark.createDataFrame([(i, t, s, "en") for i, t, s in corpus_columns(600)],
+                                 "doc_id long, text string, source string, lang string")
+    train(docs, docs.where("doc_id < 100").select("doc_id", (F.col("doc_id") % 2 == 0).alias("good")), pool=pool)
+    assert least <= seen[0] <= most
+
+
 def test_odd_rows_get_a_score(spark):
     rows = [(i, t, s, "en") for i, t, s in corpus_columns(400)] + [
         (None, None, None, None), (9001, "", "site1", None), (9002, "x" * 300_000, "é", "??")]
