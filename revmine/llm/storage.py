@@ -43,3 +43,9 @@ def open_input(folder: str, name: str):
     if isinstance(system, fs.LocalFileSystem):
         return memory_map(f"{path}/{name}")
     return system.open_input_file(f"{path}/{name}")
+
+
+def remove_file(folder: str, name: str) -> None:
+    """Delete a file that the calling task has written."""
+    system, path = fs.FileSystem.from_uri(folder)
+    system.delete_file(f"{path}/{name}")
