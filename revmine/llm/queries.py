@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmine.llm import decontaminate, fingerprints, quality, secret_scan, shards, token_files, warc
+from revmine.llm.divergence import source_divergence
 from revmine.llm.line_dedup import delete_repeated_lines
 from revmine.llm.near_duplicates import near_duplicate_groups
 from revmine.llm.pieces import decode_pieces, encode_pieces
@@ -132,3 +133,8 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = docs.select("doc_id", "text", encode_pieces("text", model).alias("piece_ids"))
     return encoded.select("doc_id", "piece_ids", (decode_pieces("piece_ids", model) == F.coalesce("text", F.lit("")))
                           .alias("restored"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each language's sources are apart in their words, and the words that set each one apart."""
+    return source_divergence(corpus_table(spark, data_dir, "documents"))
