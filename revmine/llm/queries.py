@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmine.llm import decontaminate, fingerprints, quality, secret_scan, shards, token_files, warc
+from revmine.llm import decontaminate, fingerprints, quality, secret_scan, shards, token_files, toxicity, warc
 from revmine.llm.divergence import source_divergence
 from revmine.llm.line_dedup import delete_repeated_lines
 from revmine.llm.near_duplicates import near_duplicate_groups
@@ -138,3 +138,13 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each language's sources are apart in their words, and the words that set each one apart."""
     return source_divergence(corpus_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and its offending sentences; a third of the labels is held out to test it."""
+    docs = corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = toxicity.train(docs, corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model).alias("found"))
+    return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"),
+                         "found.offending")
