@@ -33,14 +33,15 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--state", default="NV")
     p.add_argument("--chunks", type=int, default=2)
     p.add_argument("--pairs-output", default=None)
-    for name in ("reviews-json", "businesses-json", "stopwords-text", "pairs-csv"):
+    for name in ("reviews-json", "businesses-json", "stopwords-text", "pairs-csv", "review-lines", "delivery-lines"):
         p.add_argument(f"--{name}", default=None, help="input file or folder of the load job")
     a = p.parse_args(argv)
     if a.job != "load" and not a.data_dir:
         p.error("--data-dir is required")
     spark = build_session(a.master)
     if a.job == "load":
-        load_files(spark, a.output, a.reviews_json, a.businesses_json, a.stopwords_text, a.pairs_csv)
+        load_files(spark, a.output, a.reviews_json, a.businesses_json, a.stopwords_text, a.pairs_csv,
+                   a.review_lines, a.delivery_lines)
     elif a.job == "review-summary":
         reports.write_review_summary(spark, a.data_dir, a.output, a.y, a.m, a.n)
     elif a.job == "category-ranking":

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.counting import count_by
-from ..operators.partitions import partition_profile as _profile, place_by_key
+from ..operators.partitions import balanced_partitions, partition_profile as _profile, place_by_key, place_by_rule
 from ..session import checkpoint_dir
 from ..sources import tables
 
@@ -51,6 +51,34 @@ def partition_profile(spark: SparkSession, data_dir: str, n: int = 10,
     return _profile(spark, placed, n_partitions)
 
 
+def placed_reviews(spark: SparkSession, data_dir: str, n_partitions: int = 15, rule: Column | None = None) -> DataFrame:
+    """All reviews, each in the partition that its ``partition_id`` names.
+
+    Without a ``rule`` over the reviews' columns every business gets one partition and
+    these are filled evenly.
+    """
+    rows = tables.reviews(spark, data_dir)
+    if rule is None:
+        rows = rows.join(balanced_partitions(rows, "business_id", n_partitions).drop("n_rows"), "business_id")
+    else:
+        rows = rows.withColumn("partition_id", F.coalesce(F.pmod(rule, F.lit(n_partitions)), F.lit(0)).cast("int"))
+    return place_by_rule(rows, n_partitions, "partition_id")
+
+
+def balanced_review_partitions(spark: SparkSession, data_dir: str, n_partitions: int = 15, rule: Column | None = None,
+                               profile_path: str | None = None) -> DataFrame:
+    """Where each business's reviews are after :func:`placed_reviews`, and how many.
+
+    The rows held by each partition, empty ones included, are written to
+    ``profile_path`` if it is given.
+    """
+    placed = placed_reviews(spark, data_dir, n_partitions, rule)
+    if profile_path is not None:
+        _profile(spark, placed, n_partitions).write.parquet(profile_path)
+    return (placed.groupBy("business_id", F.spark_partition_id().alias("partition_id"))
+            .agg(F.count(F.lit(1)).alias("n_reviews")))
+
+
 # DuckDB statement of the busy-business rows (placement is free, so the
 # profiles have no fixed statement).
 BUSY_BUSINESSES_SQL = """

@@ -17,10 +17,10 @@ def review_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviews_in_year(spark: SparkSession, data_dir: str, y: int = 2018) -> DataFrame:
-    """Review rows whose date string contains the decimal text of ``y``
-    anywhere (a substring test, so every date shape counts)."""
+    """Review rows of year ``y``: those whose date string contains its decimal
+    text anywhere (so every date shape counts), or whose typed date lies in it."""
     r = tables.reviews(spark, data_dir)
-    return r.agg(F.count_if(dates.mentions_year("date", y)).cast("long").alias("n_reviews_in_year"))
+    return r.where(dates.in_year(r, "date", y)).agg(F.count(F.lit(1)).alias("n_reviews_in_year"))
 
 
 def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def review_summary(spark: SparkSession, data_dir: str, y: int = 2018, m: int = 1
 
     r = tables.reviews(spark, data_dir)
     per_user = r.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_reviews"),
-                                        F.count_if(dates.mentions_year("date", y)).alias("_in_year"))
+                                        F.count_if(dates.in_year(r, "date", y)).alias("_in_year"))
     scalars = per_user.agg(F.coalesce(F.sum("n_reviews"), F.lit(0)).alias("n_reviews"),
                            F.coalesce(F.sum("_in_year"), F.lit(0)).alias("n_reviews_in_year"),
                            F.count("user_id").alias("n_users"))
