@@ -20,11 +20,12 @@ Hot baskets: a basket with more than ``hot_basket_items`` items is split into
 groups of about that many. Every pair of groups is a join key of its own, so the
 quadratic pair work of one huge basket is shared by many tasks.
 
-SON (Savasere, Omiecinski and Navathe, 1995) runs the same levels with a
-``chunk`` key on every row and the scaled threshold
-``count * N >= s * n_chunk``; the union of locally frequent itemsets is the
-candidate set, and a second level-wise pass counts only candidates over all
-baskets. ``method="fpgrowth"`` uses Spark ML's parallel FP-growth instead.
+SON (Savasere, Omiecinski and Navathe, 1995) deals the baskets into chunks, one to a
+task. Each task mines its chunk at the scaled threshold ``count * N >= s * n_chunk``; the
+union of what they find is the candidate set, which the tasks then count in their
+baskets. So baskets are shuffled once and afterwards only candidates and counts are
+(see :mod:`revmine.operators.local_mining`). ``method="fpgrowth"`` uses Spark ML's
+parallel FP-growth instead.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import checkpoint_dir
+from .local_mining import local_candidates, local_support
+from .partitions import place_by_rule
 
 ITEMSET_SCHEMA = T.StructType([
     T.StructField("itemset", T.ArrayType(T.StringType())),
@@ -45,6 +48,9 @@ ITEMSET_SCHEMA = T.StructType([
 
 # Baskets with more frequent items than this are split across tasks.
 HOT_BASKET_ITEMS = 5_000
+TASK_ROWS = 8_000_000   # rows of a chunk that one task mines in memory
+SENT_SETS = 200_000     # candidates that are sent to every task
+MOST_BUCKETS = 1 << 26  # a bitmap of 8 MB
 
 
 def _check_support(s: int) -> None:
@@ -103,19 +109,28 @@ def _basket_extensions(occ: DataFrame, k: int) -> DataFrame:
                     F.col("_next").alias("last")))
 
 
-def pair_bucket(first_item: str | F.Column, n_buckets: int) -> F.Column:
+def pair_bucket(first_item: str, n_buckets: int) -> F.Column:
     """Hash bucket of a pair, by the CRC-32 of its smaller item."""
-    item = F.col(first_item) if isinstance(first_item, str) else first_item
-    return F.pmod(F.crc32(item.cast("binary")), F.lit(n_buckets)).cast("int")
+    return F.pmod(F.crc32(F.col(first_item).cast("binary")), F.lit(n_buckets)).cast("int")
 
 
 def _in_full_buckets(pairs: DataFrame, s: int, n_buckets: int) -> DataFrame:
-    """Pair occurrences in buckets that hold at least ``s`` of them (Park,
+    """Pair occurrences in hash buckets that hold at least ``s`` of them (Park,
     Chen and Yu, 1995). A bucket has at least as many occurrences as each of
-    its pairs, so no frequent pair is lost."""
-    pairs = pairs.withColumn("_bucket", pair_bucket(F.col("itemset")[0], n_buckets))
-    full = pairs.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= s).select("_bucket")
-    return pairs.join(full, "_bucket", "left_semi").drop("_bucket")
+    its pairs, so no frequent pair is lost.
+
+    The full buckets are a bitmap of ``n_buckets`` bits, in rows of 64. It is sent to
+    the tasks that form the pairs, so that pairs in other buckets are never shuffled.
+    """
+    if not 1 <= n_buckets <= MOST_BUCKETS:
+        raise ValueError(f"n_buckets must be from 1 to {MOST_BUCKETS}")
+    bucket = F.pmod(F.xxhash64("itemset"), F.lit(n_buckets))
+    counts = pairs.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= s)
+    full = (counts.groupBy(F.expr("_bucket div 64").alias("_word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(_bucket % 64 as int))")).alias("_full")))
+    return (pairs.withColumn("_bucket", bucket).withColumn("_word", F.expr("_bucket div 64"))
+            .join(F.broadcast(full), "_word").where(F.expr("getbit(_full, _bucket % 64) = 1"))
+            .drop("_word", "_bucket", "_full"))
 
 
 def _count(occ: DataFrame) -> DataFrame:
@@ -213,8 +228,8 @@ def frequent_pairs(items: DataFrame, s: int, n_buckets: int | None = None) -> Da
 
 
 def pair_buckets(items: DataFrame, s: int, n_buckets: int) -> DataFrame:
-    """What the prefilter sees in each bucket: ``bucket, n_occurrences,
-    is_kept, n_frequent_pairs``."""
+    """What a prefilter with buckets by the pairs' smaller item would see in each:
+    ``bucket, n_occurrences, is_kept, n_frequent_pairs``."""
     pairs = cooccurring_pairs(items, s)
     found = (pairs.groupBy(pair_bucket("item_a", n_buckets).alias("bucket"))
              .agg(F.sum("support").alias("n"), F.count_if(F.col("support") >= s).alias("frequent")))
@@ -225,9 +240,8 @@ def pair_buckets(items: DataFrame, s: int, n_buckets: int) -> DataFrame:
                     F.coalesce("frequent", F.lit(0)).alias("n_frequent_pairs")))
 
 
-def itemset_support(itemsets: DataFrame, items: DataFrame) -> DataFrame:
-    """Exact support of given itemsets (any sizes, not necessarily closed
-    under subsets) over ``(basket, item)`` rows: ``itemset, support``.
+def holding_baskets(itemsets: DataFrame, items: DataFrame) -> DataFrame:
+    """(itemset, basket): the baskets that contain each of the given itemsets.
 
     A set-containment join with an equi-key: each itemset is joined to the
     baskets holding its rarest item, and a basket contains the itemset when
@@ -242,9 +256,14 @@ def itemset_support(itemsets: DataFrame, items: DataFrame) -> DataFrame:
     holders = anchor.join(items.withColumnRenamed("item", "anchor"), "anchor")
     others = (holders.select("itemset", "basket", "_k", F.explode(F.array_distinct("itemset")).alias("item"))
               .join(items, ["basket", "item"], "left_semi"))
-    contained = (others.groupBy("itemset", "basket", "_k").agg(F.count(F.lit(1)).alias("_found"))
-                 .where(F.col("_found") == F.col("_k")))
-    counted = contained.groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
+    return (others.groupBy("itemset", "basket", "_k").agg(F.count(F.lit(1)).alias("_found"))
+            .where(F.col("_found") == F.col("_k")).select("itemset", "basket"))
+
+
+def itemset_support(itemsets: DataFrame, items: DataFrame) -> DataFrame:
+    """Exact support of given itemsets (any sizes, not necessarily closed
+    under subsets) over ``(basket, item)`` rows: ``itemset, support``."""
+    counted = holding_baskets(itemsets, items).groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
     return (itemsets.select("itemset").distinct().join(counted, "itemset", "left")
             .select("itemset", F.coalesce("support", F.lit(0)).cast("long").alias("support")))
 
@@ -339,32 +358,78 @@ def merged_chunks(sizes: list[int], s: int) -> list[int]:
     return [min(c, last) for c in new]
 
 
-def son_candidates(items: DataFrame, s: int, n_chunks: int = 2,
-                   max_size: int | None = None) -> tuple[DataFrame, int]:
-    """SON first pass: itemsets frequent in at least one chunk of baskets at
-    the proportionally scaled threshold. Returns ``(itemset rows, number of
-    baskets)``.
+@dataclass
+class Chunks:
+    """Baskets dealt into chunks: ``rows`` has (chunk, basket, item), a chunk to a partition, sorted by basket."""
+    rows: DataFrame
+    n_baskets: list[int]
+    n_rows: list[int]
+
+    def least(self, s: int) -> list[int]:
+        """SON's local thresholds: a chunk's share of ``s``, rounded up."""
+        return [-(-s * n // sum(self.n_baskets)) for n in self.n_baskets]
+
+
+def dealt_baskets(items: DataFrame, s: int, n_chunks: int) -> Chunks:
+    """Deal baskets by a hash of their ids into at most ``n_chunks`` chunks, of which small ones are merged."""
+    def placed(rows: DataFrame, chunk: F.Column, n: int) -> DataFrame:
+        rows = rows.select("basket", "item", chunk.cast("int").alias("chunk"))
+        return _ckpt(place_by_rule(rows, n, "chunk").sortWithinPartitions("basket"))
+
+    rows = placed(items, F.pmod(F.xxhash64("basket"), F.lit(n_chunks)), n_chunks)
+    n_baskets, n_rows = [0] * n_chunks, [0] * n_chunks
+    for found in (rows.groupBy("chunk", "basket").agg(F.count(F.lit(1)).alias("n"))
+                  .groupBy("chunk").agg(F.count(F.lit(1)).alias("baskets"), F.sum("n").alias("rows")).collect()):
+        n_baskets[found["chunk"]], n_rows[found["chunk"]] = found["baskets"], found["rows"]
+    new = merged_chunks(n_baskets, s)
+    n_new = max(new) + 1
+    if n_new < n_chunks:
+        rows = placed(rows, F.array(*map(F.lit, new))[F.col("chunk")], n_new)
+    total = lambda sizes: [sum(n for n, to in zip(sizes, new, strict=True) if to == c) for c in range(n_new)]
+    return Chunks(rows, total(n_baskets), total(n_rows))
+
+
+def chunk_candidates(chunks: Chunks, s: int, max_size: int | None = None, task_rows: int = TASK_ROWS) -> DataFrame:
+    """SON's first pass: ``itemset`` rows frequent in at least one chunk at its share of the threshold.
+
+    Each task mines its own chunk. With a chunk of more than ``task_rows`` rows, which
+    a low threshold can enforce, all chunks are mined level by level as distributed tables.
+    """
+    spark = chunks.rows.sparkSession
+    if not sum(chunks.n_rows):
+        return spark.createDataFrame([], "itemset array<string>")
+    if max(chunks.n_rows) <= task_rows:
+        return _ckpt(local_candidates(chunks.rows, chunks.least(s), max_size))
+    sizes = spark.createDataFrame(list(enumerate(chunks.n_baskets)), "chunk int, n_chunk long")
+    found = levelwise(chunks.rows, s, chunk_sizes=sizes, n_baskets=sum(chunks.n_baskets), max_size=max_size)
+    return found.itemsets(spark).select("itemset").distinct()
+
+
+def son_candidates(items: DataFrame, s: int, n_chunks: int = 2, max_size: int | None = None,
+                   task_rows: int = TASK_ROWS) -> tuple[DataFrame, int]:
+    """SON's first pass over ``(basket, item)`` rows: ``(itemset rows, number of baskets)``."""
+    _check_support(s)
+    chunks = dealt_baskets(items, s, n_chunks)
+    return chunk_candidates(chunks, s, max_size, task_rows), sum(chunks.n_baskets)
 
-    Chunks are ``pmod(xxhash64(basket), n_chunks)``, of which small ones are merged.
+
+def son_itemsets(items: DataFrame, s: int, n_chunks: int = 2, max_size: int | None = None,
+                 task_rows: int = TASK_ROWS, sent_sets: int = SENT_SETS) -> tuple[DataFrame, DataFrame]:
+    """Both passes of SON: the candidates, and the frequent itemsets with their exact support.
+
+    The second pass counts the candidates where the baskets already lie. More than
+    ``sent_sets`` candidates aren't sent to the tasks but joined level by level.
     """
     _check_support(s)
-    spark = items.sparkSession
-    chunk = F.pmod(F.xxhash64("basket"), F.lit(n_chunks)).cast("int")
-    rows = items.select("basket", chunk.alias("chunk")).distinct().groupBy("chunk").count().collect()
-    sizes = [0] * n_chunks
-    for row in rows:  # at most n_chunks
-        sizes[row["chunk"]] = row["count"]
-    out = spark.createDataFrame([], "itemset array<string>")
-    if not rows:
-        return out, 0
-    new = merged_chunks(sizes, s)
-    held = [(c, sum(size for size, to in zip(sizes, new, strict=True) if to == c)) for c in sorted(set(new))]
-    chunked = items.select("basket", "item", F.array(*map(F.lit, new))[chunk].alias("chunk"))
-    res = levelwise(chunked, s, chunk_sizes=spark.createDataFrame(held, "chunk int, n_chunk long"),
-                    n_baskets=sum(sizes), max_size=max_size)
-    for lvl in res.levels:
-        out = out.unionByName(lvl.select("itemset"))
-    return out.distinct(), sum(sizes)
+    chunks = dealt_baskets(items, s, n_chunks)
+    candidates = chunk_candidates(chunks, s, max_size, task_rows)
+    n = candidates.count()
+    if n == 0:
+        return candidates, empty_itemsets(items.sparkSession)
+    if n > sent_sets:
+        return candidates, levelwise(items, s, candidates=candidates).itemsets(items.sparkSession)
+    support = local_support(chunks.rows, candidates.toArrow()).where(F.col("support") >= s)
+    return candidates, support.select("itemset", F.size("itemset").alias("size"), "support")
 
 
 def frequent_itemsets(items: DataFrame, s: int, method: str = "levelwise",
@@ -382,10 +447,7 @@ def frequent_itemsets(items: DataFrame, s: int, method: str = "levelwise",
     if method == "levelwise":
         return levelwise(items, s, max_size=max_size, n_buckets=n_buckets).itemsets(spark)
     if method == "son":
-        cands, n = son_candidates(items, s, n_chunks, max_size)
-        if n == 0:
-            return empty_itemsets(spark)
-        return levelwise(items, s, candidates=cands, max_size=max_size).itemsets(spark)
+        return son_itemsets(items, s, n_chunks, max_size)[1]
     if method == "fpgrowth":
         return fpgrowth_itemsets(items, s, max_size)
     raise ValueError(f"unknown method {method!r}")

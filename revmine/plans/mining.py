@@ -129,15 +129,14 @@ def business_recommendations(spark: SparkSession, data_dir: str, s: int = 8,
                              min_confidence: float = 0.5) -> DataFrame:
     """Recommend to every user the businesses that visitors of the same places also visited.
 
-    A rule applies when the user's basket holds its whole antecedent, which is
-    checked as set containment with an equi-join on the antecedent's first item.
+    A rule applies when the user's basket holds its whole antecedent. The search for
+    such baskets starts from those with the antecedent's rarest item.
     """
     items = checkin_items(spark, data_dir)
     rules = (I.association_rules(I.frequent_itemsets(items, s), 1, min_confidence)
              .groupBy("consequent", "antecedent").agg(F.max("confidence").alias("confidence")))
-    parts = rules.select("antecedent").distinct().select("antecedent", F.explode("antecedent").alias("item"))
-    holders = (parts.join(items, "item").groupBy("antecedent", "basket").agg(F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") == F.size("antecedent")))
+    antecedents = rules.select(F.col("antecedent").alias("itemset")).distinct()
+    holders = I.holding_baskets(antecedents, items).withColumnRenamed("itemset", "antecedent")
     found = (holders.join(rules, "antecedent").groupBy("basket", F.col("consequent").alias("item"))
              .agg(F.max("confidence").alias("confidence")).join(items, ["basket", "item"], "left_anti"))
     order = Window.partitionBy("basket").orderBy(F.desc("confidence"), "item")

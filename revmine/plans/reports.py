@@ -79,16 +79,9 @@ def mine_with_report(items: DataFrame, s: int, n_chunks: int = 2,
     """SON over ``(basket, item)`` rows: first-pass candidates, exact second
     pass; optionally writes the itemset report. Returns the frequent
     itemsets (``itemset, size, support``)."""
-    spark = items.sparkSession
-    if s < 1:
-        raise ValueError("the support threshold s must be >= 1")
-    cands, n = I.son_candidates(items, s, n_chunks)
-    if n == 0:
-        frequent = I.empty_itemsets(spark)
-    else:
-        frequent = I.levelwise(items, s, candidates=cands).itemsets(spark)
+    cands, frequent = I.son_itemsets(items, s, n_chunks)
     if output_path is not None:
-        write_itemset_report(spark, cands, frequent, output_path)
+        write_itemset_report(items.sparkSession, cands, frequent, output_path)
     return frequent
 
 

@@ -3,11 +3,13 @@
 import itertools
 from zlib import crc32
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from revmine.operators import itemsets as I
+from revmine.operators import local_mining
 
 
 def brute(baskets, s):
@@ -66,6 +68,52 @@ def test_son_with_many_small_chunks(spark):
         assert rows(I.frequent_itemsets(to_items(spark, baskets), s, "son", n_chunks=7)) == brute(baskets, s)
 
 
+def test_son_passes_with_little_memory(spark):
+    """Chunks too large for a task and candidates too many to send give the same itemsets."""
+    baskets = {f"u{i}": {x for j, x in enumerate("abcdef") if i % (j + 2)} for i in range(40)}
+    items, want = to_items(spark, baskets), brute(baskets, 9)
+    for limits in ({}, {"task_rows": 10}, {"sent_sets": 5}, {"task_rows": 10, "sent_sets": 5}):
+        candidates, found = I.son_itemsets(items, 9, 3, **limits)
+        assert rows(found) == want
+        assert set(want) <= {tuple(r.itemset) for r in candidates.collect()}
+    assert rows(I.son_itemsets(items, 9, 3, max_size=2)[1]) == {k: n for k, n in want.items() if len(k) < 3}
+
+
+def test_son_candidates_are_those_of_the_chunks(spark):
+    baskets = {f"u{i}": {x for j, x in enumerate("abcdef") if (i * 7 + j * i) % (j + 2)} for i in range(60)}
+    chunks = I.dealt_baskets(to_items(spark, baskets), 12, 3)
+    held = {}
+    for r in chunks.rows.collect():
+        held.setdefault(r.chunk, {}).setdefault(r.basket, set()).add(r.item)
+    want = {c for part in held.values() for c in brute(part, -(-12 * len(part) // 60))}
+    assert len(held) == 3 and {tuple(r.itemset) for r in I.chunk_candidates(chunks, 12).collect()} == want
+
+
+def test_sets_of_one_task():
+    """The in-memory miner on random baskets, for all thresholds and sizes."""
+    rng = np.random.default_rng(2)
+    for n in (0, 1, 5, 40, 200):
+        baskets = {b: set(rng.integers(0, 7, rng.integers(1, 6)).tolist()) for b in range(n)}
+        pairs = np.array([(i, b) for b, its in baskets.items() for i in its], np.int64).reshape(-1, 2)
+        for least, max_size in ((1, None), (2, None), (2, 2), (n // 3 + 1, None), (3, 1)):
+            found = [tuple(sorted(s)) for s in local_mining.frequent_sets(pairs[:, 0], pairs[:, 1], least, max_size)]
+            assert len(found) == len(set(found))
+            assert set(found) == {k for k in brute(baskets, least) if len(k) <= (max_size or 9)}
+
+
+def test_support_is_counted_in_small_blocks():
+    """Counting a few baskets at a time equals counting all at once."""
+    rng = np.random.default_rng(1)
+    baskets = [sorted(set(rng.integers(0, 6, 5).tolist())) for _ in range(300)]
+    item, basket = np.concatenate(baskets), np.repeat(np.arange(300), [len(b) for b in baskets])
+    sets = [[0], [1, 3], [0, 2, 5], [2, 3, 4, 5]]
+    count = local_mining.counter(sets, 6)
+    want = [sum(set(s) <= set(b) for b in baskets) for s in sets]
+    assert count(item, basket).tolist() == want
+    parts = [count(item[p], basket[p] - a) for a in range(0, 300, 70) for p in [(basket >= a) & (basket < a + 70)]]
+    assert sum(parts).tolist() == want
+
+
 def test_hot_basket_salting_keeps_counts(spark):
     baskets = {f"u{i}": {"a", "b", "c", f"x{i % 3}"} for i in range(6)}
     baskets["hot"] = {f"x{i}" for i in range(3)} | {"a", "b", "c", "d", "e"}
@@ -132,6 +180,18 @@ def test_bucket_prefilter_equals_exact_pairs(spark):
     assert rows(I.frequent_pairs(items, 3)) == want
 
 
+def test_pairs_of_thin_buckets_are_not_shuffled(spark):
+    """The bitmap is tested where pairs are formed: before the exchange that gathers equal pairs."""
+    items = to_items(spark, {f"u{i}": {"a", "b"} | {f"x{i}", f"y{i}"} for i in range(50)})
+    pairs = I._in_full_buckets(I._frequent_item_pairs(items, 1), 20, 1 << 20)
+    assert {tuple(r.itemset) for r in pairs.collect()} == {("a", "b")}
+    plan = I.frequent_pairs(items, 1, n_buckets=64)._jdf.queryExecution().sparkPlan().toString()
+    count, test = plan.index("HashAggregate(keys=[itemset"), plan.index("getbit")
+    assert "BroadcastHashJoin" in plan[count:] and "Exchange" not in plan[count:test]
+    with pytest.raises(ValueError):
+        I.frequent_pairs(items, 1, n_buckets=0)
+
+
 def test_itemset_support_by_containment(spark):
     baskets = {"u1": {"a", "b", "c"}, "u2": {"a", "b"}, "u3": {"a", "c"}, "u4": {"d"}}
     items = to_items(spark, baskets)
