@@ -370,8 +370,16 @@ class Chunks:
         return [-(-s * n // sum(self.n_baskets)) for n in self.n_baskets]
 
 
-def dealt_baskets(items: DataFrame, s: int, n_chunks: int) -> Chunks:
-    """Deal baskets by a hash of their ids into at most ``n_chunks`` chunks, of which small ones are merged."""
+def dealt_baskets(items: DataFrame, s: int, n_chunks: int | None = None, task_rows: int = TASK_ROWS) -> Chunks:
+    """Deal baskets by a hash of their ids into at most ``n_chunks`` chunks, of which small ones are merged.
+
+    Without a number there are two, or as many as it takes for a chunk to fill half of
+    ``task_rows``, but no more than half of ``s``: a threshold can't be shared further.
+    """
+    if n_chunks is None:
+        items = _ckpt(items.select("basket", "item"))
+        n_chunks = max(1, min(s // 2, max(2, -(-2 * items.count() // task_rows))))
+
     def placed(rows: DataFrame, chunk: F.Column, n: int) -> DataFrame:
         rows = rows.select("basket", "item", chunk.cast("int").alias("chunk"))
         return _ckpt(place_by_rule(rows, n, "chunk").sortWithinPartitions("basket"))
@@ -405,15 +413,15 @@ def chunk_candidates(chunks: Chunks, s: int, max_size: int | None = None, task_r
     return found.itemsets(spark).select("itemset").distinct()
 
 
-def son_candidates(items: DataFrame, s: int, n_chunks: int = 2, max_size: int | None = None,
+def son_candidates(items: DataFrame, s: int, n_chunks: int | None = 2, max_size: int | None = None,
                    task_rows: int = TASK_ROWS) -> tuple[DataFrame, int]:
     """SON's first pass over ``(basket, item)`` rows: ``(itemset rows, number of baskets)``."""
     _check_support(s)
-    chunks = dealt_baskets(items, s, n_chunks)
+    chunks = dealt_baskets(items, s, n_chunks, task_rows)
     return chunk_candidates(chunks, s, max_size, task_rows), sum(chunks.n_baskets)
 
 
-def son_itemsets(items: DataFrame, s: int, n_chunks: int = 2, max_size: int | None = None,
+def son_itemsets(items: DataFrame, s: int, n_chunks: int | None = None, max_size: int | None = None,
                  task_rows: int = TASK_ROWS, sent_sets: int = SENT_SETS) -> tuple[DataFrame, DataFrame]:
     """Both passes of SON: the candidates, and the frequent itemsets with their exact support.
 
@@ -421,7 +429,7 @@ def son_itemsets(items: DataFrame, s: int, n_chunks: int = 2, max_size: int | No
     ``sent_sets`` candidates aren't sent to the tasks but joined level by level.
     """
     _check_support(s)
-    chunks = dealt_baskets(items, s, n_chunks)
+    chunks = dealt_baskets(items, s, n_chunks, task_rows)
     candidates = chunk_candidates(chunks, s, max_size, task_rows)
     n = candidates.count()
     if n == 0:
@@ -433,7 +441,7 @@ def son_itemsets(items: DataFrame, s: int, n_chunks: int = 2, max_size: int | No
 
 
 def frequent_itemsets(items: DataFrame, s: int, method: str = "levelwise",
-                      n_chunks: int = 2, max_size: int | None = None,
+                      n_chunks: int | None = None, max_size: int | None = None,
                       n_buckets: int | None = None) -> DataFrame:
     """All itemsets with support >= ``s``: ``itemset`` (items ascending in
     code-point order), ``size``, ``support``.

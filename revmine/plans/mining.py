@@ -103,12 +103,15 @@ def pair_bucket_report(spark: SparkSession, data_dir: str, s: int = 8, n_buckets
 
 
 def frequent_business_sets(spark: SparkSession, data_dir: str, s: int = 8,
-                           method: str = "levelwise", n_buckets: int | None = None) -> DataFrame:
+                           method: str = "son", n_buckets: int | None = None) -> DataFrame:
+    """Sets of businesses that at least ``s`` users visited; ``n_buckets`` is an option of level-wise mining."""
+    if n_buckets is not None:
+        method = "levelwise"
     return I.frequent_itemsets(checkin_items(spark, data_dir, USER_BASKETS), s, method=method, n_buckets=n_buckets)
 
 
 def frequent_user_sets(spark: SparkSession, data_dir: str, s: int = 8,
-                       method: str = "levelwise") -> DataFrame:
+                       method: str = "son") -> DataFrame:
     return I.frequent_itemsets(checkin_items(spark, data_dir, BUSINESS_BASKETS), s, method=method)
 
 

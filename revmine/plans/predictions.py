@@ -15,11 +15,13 @@ def _leaning(rated: DataFrame, key: str, rest: F.Column, name: str) -> DataFrame
     return rated.groupBy(key).agg((F.sum(rest) / (F.count(F.lit(1)) + DAMPING)).alias(name))
 
 
-def star_predictions(spark: SparkSession, data_dir: str, cutoff: str = "2021-01-01 00:00:00") -> DataFrame:
+def star_predictions(spark: SparkSession, data_dir: str, cutoff: str = "2021-01-01 00:00:00",
+                     report_path: str | None = None) -> DataFrame:
     """Stars that users gave businesses from ``cutoff`` (UTC) on, and what earlier reviews predict.
 
     A prediction is the mean of all earlier stars, plus the business's leaning, plus
-    the user's leaning given the businesses they rated; unknown ones lean nowhere.
+    the user's leaning given the businesses they rated; unknown ones lean nowhere. How
+    far off the predictions are is written to ``report_path`` as JSON, if it is given.
     """
     rated = tables.reviews(spark, data_dir).where(F.col("stars").isNotNull()) \
         .select("user_id", "business_id", "stars", "arrived_at")
@@ -30,10 +32,23 @@ def star_predictions(spark: SparkSession, data_dir: str, cutoff: str = "2021-01-
     user = _leaning(past.join(business, "business_id"), "user_id", F.col("stars") - mean - F.col("_business"), "_user")
     later = rated.where(~before).groupBy("user_id", "business_id").agg(F.avg("stars").alias("stars"))
     guess = F.lit(mean) + F.coalesce("_business", F.lit(0.0)) + F.coalesce("_user", F.lit(0.0))
-    return (later.join(business, "business_id", "left").join(user, "user_id", "left")
-            .select("user_id", "business_id", "stars", F.greatest(F.lit(1.0), F.least(F.lit(5.0), guess)).alias("predicted")))
+    found = (later.join(business, "business_id", "left").join(user, "user_id", "left")
+             .select("user_id", "business_id", "stars", F.greatest(F.lit(1.0), F.least(F.lit(5.0), guess)).alias("predicted")))
+    if report_path is not None:
+        prediction_errors(found, mean).write.json(report_path)
+    return found
+
+
+def _error(predicted: F.Column) -> F.Column:
+    return F.sqrt(F.avg(F.pow(predicted - F.col("stars"), F.lit(2))))
+
+
+def prediction_errors(predictions: DataFrame, mean: float) -> DataFrame:
+    """One row: how many pairs were predicted, the root mean squared error, and that of always saying ``mean``."""
+    return predictions.agg(F.count(F.lit(1)).alias("n_pairs"), _error(F.col("predicted")).alias("rmse"),
+                           _error(F.lit(mean)).alias("rmse_of_mean"))
 
 
 def root_mean_squared_error(predictions: DataFrame) -> float:
     """How far ``predicted`` is from ``stars`` over all rows."""
-    return predictions.agg(F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("stars"), F.lit(2))))).first()[0]
+    return predictions.agg(_error(F.col("predicted"))).first()[0]

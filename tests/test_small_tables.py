@@ -120,3 +120,23 @@ def test_exported_files_become_tables(spark, workdir):
         f.write("{broken\n")
     with pytest.raises(Exception, match="MALFORMED|Malformed"):
         load_files(spark, f"{workdir}/t2", businesses_json=f"{workdir}/b.json")
+
+
+def test_upsert_in_place_can_be_repeated(spark, folder):
+    path = os.path.join(folder, "merged")
+    first = rows(ingest.review_upsert(spark, folder, path))
+    assert first == rows(ingest.review_upsert(spark, folder, path)) == rows(ingest.review_upsert(spark, folder))
+    before, after = (snapshots.read_snapshot(spark, path, v) for v in (1, 2))
+    assert snapshots.changed_keys(before, after, "review_id").isEmpty()
+    assert {r.review_id for r in after.where("arrived_at is null").collect()} == {"r2", "r7"}
+    kept = spark.read.parquet(f"{path}/quarantine/version=2")
+    assert sorted(r.line_id for r in kept.collect()) == [4, 6]
+
+
+def test_prediction_report(spark, folder):
+    path = os.path.join(folder, "errors")
+    out = predictions.star_predictions(spark, folder, "2020-01-02 00:00:00", path)
+    report = spark.read.json(path).first()
+    assert report.n_pairs == out.count() == 1
+    assert report.rmse == pytest.approx(predictions.root_mean_squared_error(out))
+    assert report.rmse_of_mean == pytest.approx(3.5 - 1.0)
