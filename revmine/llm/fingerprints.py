@@ -1,15 +1,17 @@
 """Order-independent document fingerprints that can be updated in place.
 
 A text is a multiset of paragraphs: its lines, cut further after sentence ends
-so that one-line texts have parts too. Each paragraph is hashed to a wide vector
-of +1 and -1, and the fingerprint is the sum of these vectors, each lane modulo
-2^16. So equal multisets have equal fingerprints in any order, adding a
-paragraph adds its vector, deleting one subtracts it, and the fingerprint of a
-merged text is the sum of its parts'. As the summands are small, the angle
-between two fingerprints also tells how many paragraphs the texts share.
-
-Two unrelated texts agree in all lanes with a chance far below 2^-64. Null and
-empty texts have no paragraph: their fingerprint is all zeros.
+so that one-line texts have parts too. Each paragraph is hashed to a wide vector,
+and the fingerprint is the sum of these vectors. So equal multisets have equal
+fingerprints in any order, adding a paragraph adds its vector, deleting one
+subtracts it, and the fingerprint of a merged text is the sum of its parts'.
+
+A vector has two kinds of lanes. The first are +1 or -1, summed modulo 2^16: as the
+summands are small, the angle between two fingerprints tells how many paragraphs the
+texts share. The others take any value below 2^64 and are summed modulo 2^64: they tell
+texts apart that repeat different paragraphs so often that the small lanes agree. Up to
+a billion copies of a paragraph equal as many of another one with a chance below 2^-128.
+Null and empty texts have no paragraph: their fingerprint is all zeros.
 """
 
 from __future__ import annotations
@@ -19,11 +21,12 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-LANES = 128
+LANES = 128       # of +1 and -1
+WIDE_LANES = 4    # of 64 bits
+SIGNS = LANES // 8
 PARAGRAPH = re.compile(r"[^\n]*?[.!?](?=\s)|[^\n]+")
 
 
@@ -31,26 +34,32 @@ def paragraphs(text: str | None) -> list[str]:
     return [p for p in map(str.strip, PARAGRAPH.findall(text or "")) if p]
 
 
-def vector(parts: list[str]) -> np.ndarray:
-    """The sum of the paragraphs' vectors, as unsigned 16-bit lanes."""
-    total = np.zeros(LANES, np.int64)
+def vector(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of the paragraphs' vectors: small lanes before they are cut to 16 bits, and wide lanes."""
+    small, wide = np.zeros(LANES, np.int64), np.zeros(WIDE_LANES, np.uint64)
     for at in range(0, len(parts), 4096):
         some = parts[at:at + 4096]
-        data = b"".join([blake2b(p.encode(), digest_size=LANES // 8).digest() for p in some])
-        bits = np.unpackbits(np.frombuffer(data, np.uint8).reshape(-1, LANES // 8), axis=1)
-        total += 2 * bits.sum(axis=0, dtype=np.int64) - len(some)
-    return total.astype(np.uint16)
+        data = b"".join([blake2b(p.encode(), digest_size=SIGNS + 8 * WIDE_LANES).digest() for p in some])
+        rows = np.frombuffer(data, np.uint8).reshape(len(some), -1)
+        small += 2 * np.unpackbits(rows[:, :SIGNS], axis=1).sum(axis=0, dtype=np.int64) - len(some)
+        wide += np.ascontiguousarray(rows[:, SIGNS:]).view(">u8").sum(axis=0, dtype=np.uint64)
+    return small, wide
+
+
+def written(small: np.ndarray, wide: np.ndarray) -> str:
+    return small.astype(">u2").tobytes().hex() + wide.astype(">u8").tobytes().hex()
 
 
 def insert(fingerprint: str, paragraph: str, times: int = 1) -> str:
     """The fingerprint after ``paragraph`` is added ``times`` (negative: deleted)."""
-    old = np.frombuffer(bytes.fromhex(fingerprint), ">u2").astype(np.int64)
-    return (old + times * vector([paragraph]).astype(np.int64)).astype(">u2").tobytes().hex()
+    old, (small, wide) = bytes.fromhex(fingerprint), vector([paragraph])
+    return written(np.frombuffer(old[:2 * LANES], ">u2") + times * small,
+                   np.frombuffer(old[2 * LANES:], ">u8") + wide * np.uint64(times % (1 << 64)))
 
 
 @F.pandas_udf(StringType())
 def fingerprint(text: pd.Series) -> pd.Series:
-    return text.map(lambda t: vector(paragraphs(t)).astype(">u2").tobytes().hex(), na_action=None)
+    return text.map(lambda t: written(*vector(paragraphs(t))), na_action=None)
 
 
 @F.pandas_udf(DoubleType())
@@ -58,48 +67,8 @@ def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """Cosine of two fingerprints, from 0 (nothing shared) to 1 (equal)."""
     if not len(a):
         return pd.Series([], dtype=float)
-    x, y = (np.frombuffer(bytes.fromhex("".join(s)), ">u2").astype(np.int16).astype(float).reshape(-1, LANES)
-            for s in (a, b))
+    x, y = (np.frombuffer(bytes.fromhex("".join(s.str[:4 * LANES])), ">u2").astype(np.int16).astype(float)
+            .reshape(-1, LANES) for s in (a, b))
     norm = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
     cosine = np.divide((x * y).sum(axis=1), norm, out=np.zeros(len(x)), where=norm > 0)
-    return pd.Series(np.where((x == y).all(axis=1), 1.0, np.clip(cosine, 0, 1)))
-
-
-def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   ranges: int | None = None) -> DataFrame:
-    """(doc_id, text, next_text): the next document in descending id order; after the last, the first.
-
-    The table is cut into id ranges. Only each range's first document is sent to
-    two ranges, as the neighbour of the range before it, so no task sees more
-    than one range. Repeated ids are ordered by text.
-    """
-    spark = docs.sparkSession
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1 << 63)).alias("id"),
-                       F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = [i / ranges for i in range(1, ranges)]
-    cuts = rows.agg(F.percentile_approx("id", shares, F.lit(10 * ranges))).first()[0] if shares else None
-    cuts = sorted(set(cuts or []))
-
-    @F.pandas_udf("int")
-    def range_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(len(cuts) - np.searchsorted(np.array(cuts, np.int64), ids.to_numpy(), side="left"))
-
-    # the ranges' largest ids, one number a range
-    heads = rows.select("id", range_of("id").alias("range")).groupBy("range").agg(F.max("id")).collect()
-    heads = sorted(map(tuple, heads))
-    before = {head: heads[i - 1][0] for i, (_, head) in enumerate(heads)}
-    if not before:
-        return rows.select("doc_id", "text", F.col("text").alias("next_text"))
-    firsts = spark.createDataFrame(list(before.items()), "id long, guest_of int")
-    placed = rows.withColumn("range", range_of("id"))
-    # every row of the largest id may be the first; the smallest text is
-    guests = (rows.join(F.broadcast(firsts), "id").groupBy("guest_of")
-              .agg(F.min("text").alias("text")))
-    order = Window.partitionBy("range").orderBy(F.col("guest").asc(), F.col("id").desc(), "text")
-    both = placed.select("range", "id", "doc_id", "text", F.lit(False).alias("guest")).unionByName(
-        guests.select(F.col("guest_of").alias("range"), F.lit(None).cast("long").alias("id"),
-                      F.lit(None).cast(docs.schema[id_col].dataType).alias("doc_id"), "text",
-                      F.lit(True).alias("guest")))
-    return (both.withColumn("next_text", F.lead("text").over(order)).where("not guest")
-            .select("doc_id", "text", "next_text"))
+    return pd.Series(np.where(a.to_numpy() == b.to_numpy(), 1.0, np.clip(cosine, 0, 1)))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmine.llm import decontaminate, fingerprints, quality, secret_scan, shards, token_files, toxicity, warc
+from revmine.llm import decontaminate, quality, secret_scan, shards, token_files, toxicity, warc
 from revmine.llm.divergence import source_divergence
 from revmine.llm.line_dedup import delete_repeated_lines
 from revmine.llm.near_duplicates import near_duplicate_groups
@@ -62,9 +62,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     return found.select(
-        "doc_id", *map(count, secret_scan.KINDS),
+        "doc_id", *(count(kind) for kind in secret_scan.KINDS if kind != "value"),
         F.sha2(listed(F.filter("found", lambda s: s.kind != "value")), 256).alias("base_sha256"),
-        listed(F.col("found")).alias("spans"))
+        listed(F.col("found")).alias("spans"), count("value"))
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,27 +75,6 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every document and a copy whose last third comes from the next document.
-
-    ``near_edited`` and ``near_next`` compare the fingerprint with the edited
-    text's and the next document's.
-    """
-    docs = fingerprints.with_next_text(corpus_table(spark, data_dir, "documents"))
-    third = F.floor(F.length("text") / 3).cast("int")
-    edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 3) as int))"),
-                      F.substring("next_text", F.lit(1), third))
-    prints = docs.withColumn("edited", edited).select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.fingerprint("text").alias("fingerprint"),
-        fingerprints.fingerprint("edited").alias("edited_fingerprint"),
-        fingerprints.fingerprint("next_text").alias("next_fingerprint"))
-    return prints.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"))
-
-
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
     return near_duplicate_groups(corpus_table(spark, data_dir, "documents"), words=4, percent=85)

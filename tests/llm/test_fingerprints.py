@@ -1,8 +1,6 @@
 import random
 
-from pyspark.sql import functions as F
-
-from revmine.llm.fingerprints import fingerprint, insert, likeness, paragraphs, with_next_text
+from revmine.llm.fingerprints import fingerprint, insert, likeness, paragraphs
 
 
 def prints(spark, texts):
@@ -29,12 +27,8 @@ def test_likeness_follows_shared_paragraphs(spark):
     assert len(paragraphs(" ".join(parts))) == 120
 
 
-def test_next_text_wraps_around(spark):
-    rows = [(i, f"text {i}") for i in range(0, 500, 3)] + [(30, "text 3"), (600, None), (601, "")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("next_text", F.lit("clash"))
-    ordered = sorted(((-i, t or "") for i, t in rows))
-    expected = sorted((-a[0], a[1], b[1]) for a, b in zip(ordered, ordered[1:] + ordered[:1], strict=True))
-    for ranges in (1, 2, 7, 400):
-        assert sorted(map(tuple, with_next_text(docs, ranges=ranges).collect())) == expected
-    assert with_next_text(docs.limit(0)).collect() == []
-    assert [tuple(r) for r in with_next_text(docs.where("doc_id = 3")).collect()] == [(3, "text 3", "text 3")]
+def test_many_copies_of_different_paragraphs_differ(spark):
+    n = 32_768
+    one, other, double, empty = prints(spark, ["a line\n" * n, "another\n" * n, "a line\n" * 2 * n, ""])
+    assert len({one, other, double, empty}) == 4
+    assert insert(empty, "a line", n) == one and insert(double, "a line", -2 * n) == empty
