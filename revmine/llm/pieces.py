@@ -24,6 +24,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +45,9 @@ class PieceEncoder:
         names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         text = [i for i in range(len(names)) if not (
             model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
+        if any(model.get_score(i) % 1 for i in text):  # merges are ranked by whole numbers, unigrams weighted
+            raise ValueError(f"{path} isn't a byte-pair encoding model")
+        self.kind = np.dtype("<u2" if len(names) <= 1 << 16 else "<u4")
         self.byte = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         self.raw = [name.replace(SPACE, " ").encode() for name in names]
         for b, i in enumerate(self.byte):
@@ -51,6 +55,7 @@ class PieceEncoder:
         for i in range(len(names)):
             if model.is_control(i):
                 self.raw[i] = b""
+        self.raw = pa.array(self.raw, pa.binary())
         letters = sorted({c for i in text for c in names[i]})
         self.code = np.full(0x110000, OTHER, np.uint16)
         self.code[list(map(ord, letters))] = np.arange(OTHER + 1, OTHER + 1 + len(letters))
@@ -157,16 +162,16 @@ class PieceEncoder:
         rare = np.flatnonzero(ids < 0)
         spelled = [chr(c).encode() for c in points[at[rare]]]
         counts[rare] = list(map(len, spelled))
-        out = np.repeat(ids, counts).astype("<u2")
+        out = np.repeat(ids, counts).astype(self.kind)
         place = np.cumsum(counts) - counts
         for i, data in zip(rare, spelled, strict=True):
             out[place[i]:place[i] + len(data)] = self.byte[list(data)]
-        cuts = 2 * np.append(0, np.cumsum(np.bincount(word, counts, len(words)))).astype(np.int64)
+        cuts = self.kind.itemsize * np.append(0, np.cumsum(np.bincount(word, counts, len(words)))).astype(np.int64)
         data, cuts = out.tobytes(), cuts.tolist()
         self.known.update((w, data[a:b]) for w, a, b in zip(words, cuts, cuts[1:], strict=False))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as packed little-endian 16-bit integers."""
+        """The ids of each text as packed integers of ``kind``: two bytes each, or four for a large model."""
         words = [t.split(" ") if t and "  " not in t and SPACE not in t and t[0] != " "
                  else [w[1:] for w in WORD.findall(f" {t}")] if t else [] for t in texts]
         new = {w for some in words for w in some}
@@ -183,9 +188,26 @@ class PieceEncoder:
             self._learn(some)
         return [b"".join(map(self.known.__getitem__, some)) for some in words]
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")
-        return text.removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids, less the space that encoding puts before it.
+
+        Bytes that aren't UTF-8, which only made-up ids spell, become U+FFFD.
+        """
+        cuts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())]).astype(np.int32)
+        bytes_ = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts), self.raw.take(ids.flatten())), b"")
+        if not len(bytes_) or bytes_.nbytes <= 4 * (len(bytes_) + 1):
+            return pa.array([""] * len(bytes_), pa.string())
+        offsets = np.frombuffer(bytes_.buffers()[1], np.int32)[:len(bytes_) + 1]
+        data = np.frombuffer(bytes_.buffers()[2], np.uint8)[:offsets[-1]]
+        first = offsets[:-1][np.diff(offsets) > 0]
+        first = first[data[first] == ord(" ")]
+        shift = np.searchsorted(first, offsets).astype(np.int32)
+        texts = pa.Array.from_buffers(pa.binary(), len(bytes_), [
+            None, pa.py_buffer(offsets - shift), pa.py_buffer(np.delete(data, first))])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.as_py().decode("utf-8", "replace") for text in texts], pa.string())
 
 
 @lru_cache(maxsize=1)
@@ -198,9 +220,10 @@ def encode_pieces(text: str | Column, model: str) -> Column:
     """The piece ids of a text column; ``model`` is a file that every executor can read."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        packed = [ids for some in slices(texts, 2 << 20) for ids in piece_encoder(model).encode(some)]
-        cuts = np.append(0, np.cumsum([len(p) // 2 for p in packed], dtype=np.int64)).astype(np.int32)
-        return pa.ListArray.from_arrays(cuts, np.frombuffer(b"".join(packed), "<u2").astype(np.int32))
+        encoder = piece_encoder(model)
+        packed = [ids for some in slices(texts, 2 << 20) for ids in encoder.encode(some)]
+        cuts = np.append(0, np.cumsum([len(p) // encoder.kind.itemsize for p in packed], dtype=np.int64)).astype(np.int32)
+        return pa.ListArray.from_arrays(cuts, np.frombuffer(b"".join(packed), encoder.kind).astype(np.int32))
     return encode(text)
 
 
@@ -208,5 +231,5 @@ def decode_pieces(ids: str | Column, model: str) -> Column:
     """The text of a column of piece ids."""
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array([piece_encoder(model).decode(ids.as_py() or []) for ids in column], pa.string())
+        return piece_encoder(model).decode(column)
     return decode(ids)

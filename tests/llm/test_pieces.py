@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -30,7 +31,27 @@ def test_ids_are_those_of_the_library(model, monkeypatch):
         for at in range(0, len(texts), 50):
             for text, ids, right in zip(texts[at:], encoder.encode(texts[at:at + 50]), expected[at:], strict=False):
                 assert np.frombuffer(ids, "<u2").tolist() == right, text
-                assert encoder.decode(right) == text
+    assert encoder.decode(pa.array(expected, pa.list_(pa.int32()))).to_pylist() == texts
+
+
+def test_decoding_of_ids_that_no_text_has(model):
+    encoder = PieceEncoder(model)
+    library = SentencePieceProcessor(model_file=model)
+    ids = [None, [], [int(encoder.byte[0xC3])], library.encode("ab c"), [1, *library.encode("x")]]
+    for rows in (ids, ids[:2], ids[1:2] + ids[3:], []):
+        want = ["", "", "\ufffd", "ab c", "x"]
+        got = encoder.decode(pa.array(rows, pa.list_(pa.int32()))).to_pylist()
+        assert got == [want[ids.index(row)] for row in rows]
+
+
+def test_other_models(model, monkeypatch):
+    """Ids of a model with more than 65,536 pieces are kept whole; a unigram model is refused."""
+    encoder = PieceEncoder(model)
+    encoder.kind = np.dtype("<u4")
+    assert np.frombuffer(encoder.encode(["a b"])[0], "<u4").tolist() == SentencePieceProcessor(model_file=model).encode("a b")
+    monkeypatch.setattr(SentencePieceProcessor, "get_score", lambda self, i: -1.5)
+    with pytest.raises(ValueError, match="byte-pair"):
+        PieceEncoder(model)
 
 
 def test_columns_round_trip(spark, model):
