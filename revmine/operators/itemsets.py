@@ -11,7 +11,7 @@ Level-wise mining (Apriori's level order, counted the set-oriented way):
 * level 2 pairs the frequent items of each basket;
 * level ``k+1`` joins occurrences of frequent ``k``-itemsets that share their
   basket and all items but the last. Every frequent ``(k+1)``-itemset comes from
-  two such itemsets, so the counts are exact without a candidate table;
+  two such itemsets. Of these only sets whose every subset is frequent are counted;
 * mining stops at the first empty level. Each level is checkpointed to the
   session's checkpoint folder, which cuts the lineage and survives executor
   loss, and only its row count reaches the driver.
@@ -179,6 +179,9 @@ def levelwise(items: DataFrame, s: int, *, chunk_sizes: DataFrame | None = None,
         k += 1
         if k > 2:
             occ = _basket_extensions(kept, k)
+            if chunk_sizes is None and candidates is None:
+                # sets with an infrequent subset can't be frequent; placed by itemset, the rest is counted there
+                occ = occ.join(apriori_candidates(level, k - 1), "itemset", "left_semi")
         else:
             occ = _basket_pairs(kept, hot_basket_items)
             if n_buckets is not None and chunk_sizes is None:

@@ -6,6 +6,9 @@ distributed: every element becomes a text fragment with a sort key, the
 fragments are range-partitioned and sorted by Spark, and each task writes its
 own part file. Read in part order, the parts form the single JSON object, so
 no task and not the driver ever holds the whole result.
+
+A path that ends in ``.json`` gets one file instead, which any JSON reader loads. A
+single task writes it, from fragments that it sorts on disk if need be.
 """
 
 from __future__ import annotations
@@ -96,16 +99,39 @@ def write_json_report(spark: SparkSession, fields: list[tuple[str, object]], pat
     """Write one JSON object with the given fields, in order, to folder ``path``.
 
     Plain values are written as they are; :class:`JsonArray` values are
-    written by the executors. Earlier output at ``path`` is replaced.
+    written by the executors. Earlier output at ``path`` is replaced. If ``path`` ends
+    in ``.json`` it becomes a file, and must not be there yet.
     """
     frags = report_fragments(spark, fields)
-    (frags.orderBy("f", "phase", "g", "gphase", "key")
-     .select("text").write.mode(mode).text(path))
+    order = ["f", "phase", "g", "gphase", "key"]
+    if path.endswith(".json"):
+        _write_one_file(frags.repartition(1).sortWithinPartitions(*order).select("text"), path)
+    else:
+        frags.orderBy(*order).select("text").write.mode(mode).text(path)
+
+
+def _write_one_file(lines: DataFrame, path: str) -> None:
+    """Write a table's single partition to a new folder beside ``path``, and move its file there."""
+    sc = lines.sparkSession.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    target, parts = hadoop.Path(path), hadoop.Path(f"{path}.parts-{os.urandom(6).hex()}")
+    system = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    if system.exists(target):
+        raise FileExistsError(path)
+    lines.write.text(parts.toString())
+    part = system.globStatus(hadoop.Path(parts, "part-*"))[0].getPath()
+    moved = system.rename(part, target)
+    system.delete(parts, True)  # made above
+    if not moved:
+        raise OSError(f"cannot move the report to {path}")
 
 
 def read_json_report(path: str) -> object:
     """Load a report written by :func:`write_json_report` from a local or
-    mounted folder (meant for small reports and checks)."""
+    mounted folder or file (meant for small reports and checks)."""
+    if os.path.isfile(path):
+        with open(path, encoding="utf-8") as report:
+            return json.load(report)
     text = "".join(open(p, encoding="utf-8").read()
                    for p in sorted(glob.glob(os.path.join(path, "part-*"))))
     return json.loads(text)

@@ -1,7 +1,10 @@
 """Round trips through the CSV and JSON writers."""
 
+import json
 import os
 
+import pytest
+
 from revmine.plans import mining, reports
 from revmine.sources.pairs import read_pair_csv, write_pair_csv
 from revmine.sources.reports import read_json_report
@@ -62,3 +65,21 @@ def test_command_line_jobs(spark, data_root, workdir):
     assert set(read_json_report(os.path.join(workdir, "a"))) == {"A", "B", "C", "D", "E"}
     assert set(read_json_report(os.path.join(workdir, "c"))) == {"Candidates", "Frequent Itemsets"}
     assert read_pair_csv(spark, os.path.join(workdir, "b")).count() == mining.state_pairs_extract(spark, small).count()
+
+
+def test_reports_as_single_files(spark, sf001, workdir):
+    """Each report loads from one file and equals the one written as a folder."""
+    for name, write in {"summary": reports.write_review_summary, "busy": reports.write_busy_business_report,
+                        "itemsets": lambda spark, data, path: reports.itemset_report(spark, data, output_path=path)}.items():
+        path = os.path.join(workdir, name)
+        write(spark, sf001, path)
+        write(spark, sf001, path + ".json")
+        with open(path + ".json", encoding="utf-8") as one:
+            report = json.load(one)
+        folder = read_json_report(path)
+        assert report.keys() == folder.keys() and report == read_json_report(path + ".json")
+        assert name == "busy" or report == folder
+        assert name != "busy" or sorted(report["result"]) == sorted(folder["result"])
+        with pytest.raises(FileExistsError):
+            write(spark, sf001, path + ".json")
+    assert not [f for f in os.listdir(workdir) if "parts-" in f]
