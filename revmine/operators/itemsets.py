@@ -86,7 +86,7 @@ def _kept_columns(df: DataFrame) -> list[str]:
     return ["basket"] + (["chunk"] if "chunk" in df.columns else [])
 
 
-def _basket_pairs(occ: DataFrame, hot_basket_items: int) -> DataFrame:
+def basket_pairs(occ: DataFrame, hot_basket_items: int = HOT_BASKET_ITEMS) -> DataFrame:
     """Occurrences of all pairs of ``last`` items within each basket."""
     cols = _kept_columns(occ)
     # basket sizes by aggregation (partial counts), not by a window, so a
@@ -183,7 +183,7 @@ def levelwise(items: DataFrame, s: int, *, chunk_sizes: DataFrame | None = None,
                 # sets with an infrequent subset can't be frequent; placed by itemset, the rest is counted there
                 occ = occ.join(apriori_candidates(level, k - 1), "itemset", "left_semi")
         else:
-            occ = _basket_pairs(kept, hot_basket_items)
+            occ = basket_pairs(kept, hot_basket_items)
             if n_buckets is not None and chunk_sizes is None:
                 occ = _in_full_buckets(occ, s, n_buckets)
 
@@ -213,7 +213,7 @@ def cooccurring_pairs(items: DataFrame, min_item_support: int = 1,
 
 def _frequent_item_pairs(items: DataFrame, s: int, hot_basket_items: int = HOT_BASKET_ITEMS) -> DataFrame:
     kept = _ckpt(prune_baskets(items, s))
-    return _basket_pairs(kept.withColumnRenamed("item", "last"), hot_basket_items)
+    return basket_pairs(kept.withColumnRenamed("item", "last"), hot_basket_items)
 
 
 def frequent_pairs(items: DataFrame, s: int, n_buckets: int | None = None) -> DataFrame:
@@ -443,17 +443,18 @@ def son_itemsets(items: DataFrame, s: int, n_chunks: int | None = None, max_size
     return candidates, support.select("itemset", F.size("itemset").alias("size"), "support")
 
 
-def frequent_itemsets(items: DataFrame, s: int, method: str = "levelwise",
+def frequent_itemsets(items: DataFrame, s: int, method: str | None = None,
                       n_chunks: int | None = None, max_size: int | None = None,
                       n_buckets: int | None = None) -> DataFrame:
     """All itemsets with support >= ``s``: ``itemset`` (items ascending in
     code-point order), ``size``, ``support``.
 
-    ``method`` is ``"levelwise"`` (default), ``"son"`` (two passes, exact) or
-    ``"fpgrowth"`` (Spark ML). All three return the same rows. ``n_buckets``
-    gives level-wise mining a hash-bucket prefilter for pairs, with the same rows.
+    ``method`` is ``"son"`` (default), ``"levelwise"`` or ``"fpgrowth"`` (Spark ML).
+    All three return the same rows. ``n_buckets`` gives level-wise mining, then the
+    default, a hash-bucket prefilter for pairs, with the same rows.
     """
     _check_support(s)
+    method = method or ("levelwise" if n_buckets else "son")
     spark = items.sparkSession
     if method == "levelwise":
         return levelwise(items, s, max_size=max_size, n_buckets=n_buckets).itemsets(spark)

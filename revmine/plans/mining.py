@@ -7,7 +7,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions import dates
 from ..functions.categories import category_pieces
+from ..functions.dates import REVIEW_TIME_SQL
 from ..operators import itemsets as I
 from ..operators.baskets import basket_arrays, basket_items, qualified_baskets, state_pairs
 from ..operators.dedup import dedup_businesses
@@ -103,15 +105,12 @@ def pair_bucket_report(spark: SparkSession, data_dir: str, s: int = 8, n_buckets
 
 
 def frequent_business_sets(spark: SparkSession, data_dir: str, s: int = 8,
-                           method: str = "son", n_buckets: int | None = None) -> DataFrame:
-    """Sets of businesses that at least ``s`` users visited; ``n_buckets`` is an option of level-wise mining."""
-    if n_buckets is not None:
-        method = "levelwise"
+                           method: str | None = None, n_buckets: int | None = None) -> DataFrame:
     return I.frequent_itemsets(checkin_items(spark, data_dir, USER_BASKETS), s, method=method, n_buckets=n_buckets)
 
 
 def frequent_user_sets(spark: SparkSession, data_dir: str, s: int = 8,
-                       method: str = "son") -> DataFrame:
+                       method: str | None = None) -> DataFrame:
     return I.frequent_itemsets(checkin_items(spark, data_dir, BUSINESS_BASKETS), s, method=method)
 
 
@@ -207,6 +206,54 @@ def business_reviewer_jaccard(spark: SparkSession, data_dir: str, min_common: in
                     (F.col("support") / (F.col("na") + F.col("nb") - F.col("support"))).alias("jaccard")))
 
 
+def reviewer_overlap_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of businesses and year: users who by then reviewed both, the new ones and all so far.
+
+    A user joins a pair in the year of their first review of the second business. The
+    pairs of one user are formed as the miner forms those of a basket, so a user
+    with very many businesses is shared by many tasks.
+    """
+    r = tables.reviews(spark, data_dir)
+    first = (r.select("user_id", "business_id", F.year(dates.review_time("date")).alias("year")).where("year is not null")
+             .groupBy("user_id", "business_id").agg(F.min("year").alias("year")))
+    visits = first.select(F.col("user_id").alias("basket"), F.struct("business_id", "year").alias("last"))
+    a, b = F.col("itemset")[0], F.col("itemset")[1]
+    gains = (I.basket_pairs(visits).groupBy(a.business_id.alias("business_a"), b.business_id.alias("business_b"),
+                                            F.greatest(a.year, b.year).alias("year"))
+             .agg(F.count(F.lit(1)).alias("n_new")))
+    so_far = Window.partitionBy("business_a", "business_b").orderBy("year")
+    return gains.withColumn("n_common", F.sum("n_new").over(so_far))
+
+
+def frequent_review_sequences(spark: SparkSession, data_dir: str, s: int = 8) -> DataFrame:
+    """Orders in which at least ``s`` users first reviewed businesses: ``sequence, size, support``.
+
+    A user's sequence has an element for each day, with the businesses first reviewed on
+    it. Spark ML's PrefixSpan finds the frequent patterns; those that name one business
+    a day are the orders asked for.
+    """
+    from pyspark.ml.fpm import PrefixSpan
+
+    if s < 1:
+        raise ValueError("the support threshold s must be >= 1")
+    r = tables.reviews(spark, data_dir)
+    first = (r.select("user_id", "business_id", F.to_date(dates.review_time("date")).alias("day")).where("day is not null")
+             .groupBy("user_id", "business_id").agg(F.min("day").alias("day")))
+    # a business that fewer than s users reviewed is in no frequent sequence
+    common = first.groupBy("business_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= s).select("business_id")
+    checkpoint_dir(spark)
+    users = (first.join(common, "business_id", "left_semi")
+             .groupBy("user_id", "day").agg(F.collect_list("business_id").alias("visited"))
+             .groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("day", "visited"))).alias("days"))
+             .select(F.col("days.visited").alias("sequence")).checkpoint())
+    n = users.count()
+    if n < s:
+        return spark.createDataFrame([], "sequence array<string>, size int, support long")
+    found = PrefixSpan(minSupport=(s - 0.5) / n, maxPatternLength=1 << 30).findFrequentSequentialPatterns(users)
+    return (found.where((F.size("sequence") > 1) & F.forall("sequence", lambda day: F.size(day) == 1))
+            .select(F.flatten("sequence").alias("sequence"), F.size("sequence").alias("size"), F.col("freq").alias("support")))
+
+
 def state_pairs_extract(spark: SparkSession, data_dir: str, state: str = "NV",
                         output_path: str | None = None) -> DataFrame:
     """One ``(user_id, business_id)`` pair per review of a business in
@@ -341,3 +388,9 @@ u AS (SELECT b AS user_id, list(i) AS items FROM {_USER_ITEMS_SQL} GROUP BY b),
 p AS (SELECT user_id, consequent AS business_id, max(confidence) AS confidence FROM u JOIN r
       ON list_has_all(items, antecedent) AND NOT list_contains(items, consequent) GROUP BY user_id, consequent)
 SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY confidence DESC, business_id) AS INTEGER) AS rank FROM p"""
+REVIEWER_OVERLAP_GROWTH_SQL = f"""
+WITH first AS (SELECT user_id, business_id, min(year({REVIEW_TIME_SQL})) AS y FROM reviews
+               WHERE {REVIEW_TIME_SQL} IS NOT NULL GROUP BY ALL),
+     gains AS (SELECT a.business_id AS business_a, b.business_id AS business_b, greatest(a.y, b.y) AS year, count(*) AS n_new
+               FROM first a JOIN first b ON a.user_id = b.user_id AND a.business_id < b.business_id GROUP BY ALL)
+SELECT *, sum(n_new) OVER (PARTITION BY business_a, business_b ORDER BY year) AS n_common FROM gains"""
