@@ -2,13 +2,16 @@
 
 The text view sees which words a document uses and how often it repeats them; the
 page view sees its source, language, size and layout. Both are logistic models over
-yes/no features. They learn from labelled documents, then in rounds each labels
-unlabelled documents of which it is sure for the other one to learn from. A last
-model, fitted on labelled documents that neither has seen, calibrates and combines
+yes/no features. They learn from labelled documents. Then in rounds both score all
+documents, and each labels those of which it is surest for the other one to learn from:
+good and bad ones in the proportion of the true labels, so that neither view tilts the
+other. A view keeps what it was taught only if it then misjudges no more of the
+labelled documents held out from both. A last model, fitted on these, calibrates and combines
 the two scores, and every document is scored.
 
-The models are fitted on the driver, on at most ``LABELLED`` labelled and about
-``pool`` unlabelled documents picked by a hash of their ids. Scoring covers all rows.
+The models are fitted on the driver, on at most ``labelled`` labelled documents, picked by
+a hash of their ids, and a tenth as many taught ones in each round. These are chosen from
+all documents, and copies of a document count as one.
 Labels with a null quality are left out; an id labelled twice counts as bad if either
 label says so. Null and empty texts are scored by the features that they have. Without
 labels of both kinds there is nothing to learn, and every document scores 1.
@@ -25,11 +28,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
+from revmine.llm.components import stored
+from revmine.llm.storage import new_folder
 from revmine.llm.words import LETTERS, pieces, word_hashes
 
-LABELLED, POOL = 20_000, 20_000
-ROUNDS = 3
-SURE = 0.97                  # a view labels documents for the other beyond this probability
+LABELLED = 20_000
+ROUNDS = 2
+TAUGHT = 0.1                 # documents that a view labels for the other in a round, as a share of the labelled ones
 HELD_OUT = 4                 # every fourth labelled document calibrates
 WORD_BITS = 18
 PAGE_BITS = 12
@@ -58,6 +63,14 @@ class Features:
     def counts(self, documents: np.ndarray, size: int) -> np.ndarray:
         return np.bincount(self.ids, np.repeat(documents, np.diff(self.cuts)), size)
 
+    def rows(self, wanted: np.ndarray) -> Features:
+        """The documents that ``wanted`` marks."""
+        size = np.diff(self.cuts)
+        return Features(self.ids[np.repeat(wanted, size)], np.concatenate([[0], np.cumsum(size[wanted])]))
+
+    def __add__(self, other: Features) -> Features:
+        return Features(np.concatenate([self.ids, other.ids]), np.concatenate([self.cuts, self.cuts[-1] + other.cuts[1:]]))
+
     def only(self, wanted: np.ndarray) -> Features:
         kept = wanted[self.ids]
         return Features(self.ids[kept], np.concatenate([[0], np.cumsum(kept)])[self.cuts])
@@ -158,28 +171,9 @@ def calibrate(logits: np.ndarray, good: np.ndarray) -> np.ndarray:
     return weights
 
 
-def co_train(views: tuple[Features, Features], label: np.ndarray) -> Model:
-    """Fit from two views of the same documents; ``label``: 1 good, 0 bad, -1 unknown."""
-    sizes = 1 << WORD_BITS, 1 << PAGE_BITS
-    known = np.flatnonzero(label >= 0)
-    held = known[::HELD_OUT]
-    taught = [np.where(np.isin(np.arange(len(label)), held), -1, label) for _ in views]
-    for step in range(ROUNDS + 1):
-        logits = []
-        for view, size, labels in zip(views, sizes, taught, strict=True):
-            rows = labels >= 0
-            some = Features(view.ids[np.repeat(rows, np.diff(view.cuts))],
-                            np.concatenate([[0], np.cumsum(np.diff(view.cuts)[rows])]))
-            weights = fit(some, labels[rows] == 1, size)
-            logits.append((weights, view.sums(weights) + weights[-1]))
-        if step < ROUNDS:
-            for i, (_, logit) in enumerate(logits):
-                p, other = probability(logit), taught[1 - i]
-                open_ = (label < 0)
-                other[open_ & (p > SURE)] = 1
-                other[open_ & (p < 1 - SURE)] = 0
-    (text, text_logit), (page, page_logit) = logits
-    return Model(text, page, calibrate(evidence(text_logit[held], page_logit[held]), label[held] == 1))
+def errors(logits: np.ndarray, good: np.ndarray) -> int:
+    """Documents that the log-odds put on the wrong side."""
+    return int(((logits > 0) != good).sum())
 
 
 SAMPLE = StructType([StructField("text", ArrayType(IntegerType())), StructField("page", ArrayType(IntegerType()))])
@@ -198,31 +192,68 @@ def _features(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
         [("text", pa.list_(pa.int32())), ("page", pa.list_(pa.int32()))]))
 
 
-def train(docs: DataFrame, labels: DataFrame, pool: int = POOL) -> Model | None:
-    """Co-train on ``docs`` (doc_id, text, source, lang) and ``labels`` (doc_id, good).
-
-    ``pool``: about how many unlabelled documents the views label for each other. Their
-    features are held on the driver.
-    """
-    known = (labels.where("good is not null and doc_id is not null").groupBy("doc_id")
-             .agg(F.min(F.col("good").cast("int")).alias("good"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED))
-    share = min(1.0, pool / max(1, docs.count()))
-    picked = (docs.select("doc_id", "text", "source", "lang").join(F.broadcast(known), "doc_id", "left")
-              .where(F.col("good").isNotNull() | (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20))))
-    table = (picked.select(F.coalesce("good", F.lit(-1)).alias("label"), F.xxhash64("doc_id").alias("at"),
-                           _features("text", "source", "lang").alias("seen"))
-             .select("label", "at", "seen.text", "seen.page").toArrow().sort_by("at").combine_chunks())
-    label = table["label"].to_numpy()
-    if not ((label == 0).any() and (label == 1).any()):
-        return None
+def seen(docs: DataFrame, *columns: str) -> tuple[tuple[Features, Features], pa.Table]:
+    """Both views' features of ``docs``, collected in the order of a hash of their ids, and the columns named."""
+    table = (docs.select(*columns, F.xxhash64("doc_id").alias("at"), _features("text", "source", "lang").alias("seen"))
+             .select(*columns, "at", "seen.text", "seen.page").toArrow().sort_by("at").combine_chunks())
     views = []
     for name in ("text", "page"):
         lists = table[name].combine_chunks()
-        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-        cuts = lists.offsets.to_numpy().astype(np.int64)
-        views.append(Features(lists.values.to_numpy()[cuts[0]:cuts[-1]], cuts - cuts[0]))
-    return co_train(tuple(views), label)
+        lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
+        size = lists.value_lengths().to_numpy()
+        views.append(Features(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(size)]).astype(np.int64)))
+    return tuple(views), table
+
+
+def surest(docs: DataFrame, model: Model, n_good: int, n_bad: int) -> DataFrame:
+    """(doc_id, good, teacher): of all documents those of which each view is surest, as good and as bad."""
+    scored = stored(docs.where("doc_id is not null").select("doc_id", quality_scores(model).alias("p"))
+                    .groupBy("p.text", "p.page").agg(F.min("doc_id").alias("doc_id")),
+                    new_folder(docs.sparkSession, "quality"), "scores")
+    picked = []
+    for teacher in ("text", "page"):
+        for good, n in ((1, n_good), (0, n_bad)):
+            order = F.desc(teacher) if good else F.asc(teacher)
+            picked.append(scored.orderBy(order, F.xxhash64("doc_id")).limit(n)
+                          .select("doc_id", F.lit(good).alias("good"), F.lit(teacher).alias("teacher")))
+    return picked[0].union(picked[1]).union(picked[2]).union(picked[3])
+
+
+def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, rounds: int = ROUNDS) -> Model | None:
+    """Co-train on ``docs`` (doc_id, text, source, lang) and ``labels`` (doc_id, good)."""
+    known = (labels.where("good is not null and doc_id is not null").groupBy("doc_id")
+             .agg(F.min(F.col("good").cast("int")).alias("good"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled))
+    docs = docs.select("doc_id", "text", "source", "lang")
+    views, table = seen(docs.join(F.broadcast(known), "doc_id"), "good")
+    good = table["good"].to_numpy() == 1
+    if not good.any() or good.all():
+        return None
+    held = np.arange(len(good)) % HELD_OUT == 0
+    sizes = 1 << WORD_BITS, 1 << PAGE_BITS
+    lessons = [(view.rows(~held), good[~held]) for view in views]
+    weights = [fit(*lesson, size) for lesson, size in zip(lessons, sizes, strict=True)]
+
+    def judged(i: int, weights: np.ndarray) -> np.ndarray:
+        return views[i].rows(held).sums(weights) + weights[-1]
+
+    def model() -> Model:
+        return Model(*weights, calibrate(evidence(judged(0, weights[0]), judged(1, weights[1])), good[held]))
+
+    n_taught = int(TAUGHT * len(good))
+    n_good = round(n_taught * good.mean())
+    open_ = docs.join(F.broadcast(known.select("doc_id")), "doc_id", "left_anti")
+    for _ in range(rounds if n_taught else 0):
+        picked = surest(open_, model(), n_good, n_taught - n_good)
+        taught, answers = seen(docs.join(F.broadcast(picked), "doc_id"), "good", "teacher")
+        teacher = np.array(answers["teacher"].to_pylist())
+        for i, other in enumerate(("page", "text")):
+            mine = teacher == other
+            lesson = lessons[i][0] + taught[i].rows(mine), np.append(lessons[i][1], answers["good"].to_numpy()[mine] == 1)
+            learnt = fit(*lesson, sizes[i])
+            if errors(judged(i, learnt), good[held]) <= errors(judged(i, weights[i]), good[held]):
+                lessons[i], weights[i] = lesson, learnt
+    return model()
 
 
 SCORES = StructType([StructField(name, DoubleType()) for name in ("text", "page", "good")])

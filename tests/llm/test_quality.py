@@ -37,14 +37,31 @@ def test_held_out_accuracy(spark):
     assert min(shares[k] for k in range(3, 8)) > 0.95
 
 
-@pytest.mark.parametrize(("pool", "least", "most"), [(0, 100, 100), (200, 220, 380), (600, 600, 600)])
-def test_pool_bounds_the_unlabelled_documents(spark, monkeypatch, pool, least, most):
-    seen = []
-    monkeypatch.setattr(quality, "co_train", lambda views, label: seen.append(len(label)))
-    docs = spark.createDataFrame([(i, t, s, "en") for i, t, s in corpus_columns(600)],
+def test_co_training_does_no_harm(spark):
+    """With few labels, what the views teach each other costs neither good documents nor the rejection of bad ones."""
+    docs = spark.createDataFrame(corpus(3000), "doc_id long, text string, source string, lang string, good boolean, kind int")
+    right = []
+    for rounds in (0, 2):
+        model = train(docs, docs.where("doc_id < 300").select("doc_id", "good"), rounds=rounds)
+        scored = docs.where("doc_id >= 300").select("good", quality_scores(model).good.alias("p"))
+        right.append({r.good: r.share for r in scored.groupBy("good").agg(
+            F.avg(((F.col("p") >= 0.5) == F.col("good")).cast("int")).alias("share")).collect()})
+    assert right[1][False] >= right[0][False] and right[1][True] >= right[0][True] - 0.01
+
+
+def test_taught_documents_are_the_surest_of_all(spark):
+    docs = spark.createDataFrame([(i, t, s, "en") for i, t, s in corpus_columns(900)],
                                  "doc_id long, text string, source string, lang string")
-    train(docs, docs.where("doc_id < 100").select("doc_id", (F.col("doc_id") % 2 == 0).alias("good")), pool=pool)
-    assert least <= seen[0] <= most
+    good = docs.select("doc_id", F.col("text").rlike("^[a-z ]*$").alias("good"))
+    model = train(docs, good.where("doc_id < 600"), rounds=0)
+    scores = {r.doc_id: r.p for r in docs.select("doc_id", quality_scores(model).alias("p")).collect()}
+    copies = docs.union(docs.withColumn("doc_id", F.col("doc_id") + 10_000))
+    picked = quality.surest(copies, model, 7, 3).collect()
+    for teacher in ("text", "page"):
+        ranked = sorted(p[teacher] for p in scores.values())
+        found = {g: sorted(scores[r.doc_id][teacher] for r in picked if r.teacher == teacher and r.good == g) for g in (0, 1)}
+        assert len(found[1]) == 7 and len(found[0]) == 3
+        assert found[0][0] == ranked[0] and found[1][-1] == ranked[-1]
 
 
 def test_odd_rows_get_a_score(spark):
