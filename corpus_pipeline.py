@@ -10,6 +10,9 @@
 A stage takes (spark, docs, data_dir) and works on all that the one before it kept.
 Each result is written as Parquet and read again, so a lost executor costs no more
 than its part of one stage. Rows that repeat a doc_id stay or go together in stage 3.
+Null and empty texts are scored like others, have no lines, near duplicates or benchmark
+items, and if the classifier keeps them they end with no ids. Without labels of both kinds
+every document passes stage 1. An empty table gives an empty result.
 """
 
 from __future__ import annotations
