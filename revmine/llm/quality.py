@@ -5,8 +5,8 @@ page view sees its source, language, size and layout. Both are logistic models o
 yes/no features. They learn from labelled documents. Then in rounds both score all
 documents, and each labels those of which it is surest for the other one to learn from:
 good and bad ones in the proportion of the true labels, so that neither view tilts the
-other. A view keeps what it was taught only if it then misjudges no more of the
-labelled documents held out from both. A last model, fitted on these, calibrates and combines
+other. A view keeps what it was taught only if it then fits the labelled
+documents held out from both no worse. A last model, fitted on these, calibrates and combines
 the two scores, and every document is scored.
 
 The models are fitted on the driver, on at most ``labelled`` labelled documents, picked by
@@ -171,9 +171,9 @@ def calibrate(logits: np.ndarray, good: np.ndarray) -> np.ndarray:
     return weights
 
 
-def errors(logits: np.ndarray, good: np.ndarray) -> int:
-    """Documents that the log-odds put on the wrong side."""
-    return int(((logits > 0) != good).sum())
+def loss(logits: np.ndarray, good: np.ndarray) -> float:
+    """How badly the log-odds fit the answers, a document on average."""
+    return float(np.logaddexp(0, np.where(good, -logits, logits)).mean())
 
 
 SAMPLE = StructType([StructField("text", ArrayType(IntegerType())), StructField("page", ArrayType(IntegerType()))])
@@ -251,7 +251,7 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, rounds:
             mine = teacher == other
             lesson = lessons[i][0] + taught[i].rows(mine), np.append(lessons[i][1], answers["good"].to_numpy()[mine] == 1)
             learnt = fit(*lesson, sizes[i])
-            if errors(judged(i, learnt), good[held]) <= errors(judged(i, weights[i]), good[held]):
+            if loss(judged(i, learnt), good[held]) <= loss(judged(i, weights[i]), good[held]):
                 lessons[i], weights[i] = lesson, learnt
     return model()
 
