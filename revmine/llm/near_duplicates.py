@@ -14,7 +14,10 @@ and the join runs between classes:
 
 A group of near copies would make candidates of all its pairs. So each n-gram's classes
 are first compared with one of them, the one with the fewest n-grams of its own; only
-classes that this leaves unconnected are compared with each other.
+classes that this leaves unconnected are compared with each other, and of these only
+ones whose sizes and n-grams of their own leave room for a link.
+
+Rows that repeat a doc_id are kept apart. An empty table gives an empty result.
 
 Words are split at ASCII white space, and A-Z count as lower case. A shorter text is
 one n-gram. Null texts and texts without words are in no group but their own.
@@ -161,6 +164,11 @@ def _needed(a: str, b: str, percent: int) -> Column:
     return F.ceil(percent * (F.col(a) + F.col(b)) / (100 + percent))
 
 
+def _band(n: str, percent: int) -> Column:
+    """Sets that are linked have sizes in the same band or in neighbouring ones."""
+    return F.floor(F.log(n) / F.log(F.lit(100 / percent + 1e-9)))
+
+
 def _prefixes(found: DataFrame, percent: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """Sets with their n-grams rare first, and the n-grams of their prefixes."""
     each = found.select("key", "n", F.explode("grams").alias("gram"))
@@ -193,12 +201,27 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("both") >= _needed("of_a.n", "of_b.n", percent)).select("a", "b"))
 
 
+def _partners(rest: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of unconnected classes under one n-gram, as far as a link is still possible.
+
+    What a class has left from this n-gram on bounds the size of its partners, ``most``. The
+    smaller class of a pair must have room for one no smaller than itself. Pages of one template
+    that differ too much for a link have no such room, so they never meet, however many they are.
+    """
+    rest = rest.withColumn("most", F.floor((F.col("a.n") - F.col("a.at")) * (100 + percent) / percent) - F.col("a.n"))
+    small = rest.where("most >= a.n").withColumn("band", F.explode(F.sequence(_band("a.n", percent), _band("most", percent))))
+    large = rest.select("gram", _band("a.n", percent).alias("band"), F.col("root").alias("other"),
+                        F.col("a").alias("b"), F.col("most").alias("most_b"))
+    return (small.join(large, ["gram", "band"])
+            .where("root <> other and b.n <= most and a.n <= most_b and (a.n < b.n or (a.n = b.n and root < other))"))
+
+
 def linked_classes(found: DataFrame, percent: int, folder: str) -> DataFrame:
     """(node, root): the connected classes among ``found`` (key, n, grams)."""
     sets, prefixes = _prefixes(found, percent, folder)
     prefixes = stored(prefixes, folder, "prefixes")
     # sizes in one band may be linked; the class with the fewest n-grams of its own is nearest to all
-    band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
+    band = _band("n", percent)
     row = F.struct("key", "n", "at", "ranges")
     centre = prefixes.groupBy("gram", band.alias("band")).agg(F.min_by(row, F.struct("own", "key")).alias("b"))
     stars = (prefixes.select("gram", band.alias("band"), row.alias("a")).join(centre, ["gram", "band"])
@@ -209,10 +232,7 @@ def linked_classes(found: DataFrame, percent: int, folder: str) -> DataFrame:
             .select("gram", F.coalesce("root", "key").alias("root"), row.alias("a")))
     mixed_ = rest.groupBy("gram").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
     rest = stored(rest.join(mixed_.select("gram"), "gram"), folder, "rest")
-    pairs = (rest.join(rest.select("gram", F.col("root").alias("other"), F.col("a").alias("b")), "gram")
-             .where((F.col("root") < F.col("other"))
-                    & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))))
-    more = stored(_verified(pairs, sets, percent), folder, "links")
+    more = stored(_verified(_partners(rest, percent), sets, percent), folder, "links")
     return roots if more.isEmpty() else components(links.union(more), folder)
 
 

@@ -65,3 +65,17 @@ def test_empty_and_repeated_rows(spark):
     docs = spark.createDataFrame([(3, "a b c d e f"), (3, "a b c d e f"), (2, None)], "doc_id long, text string")
     assert sorted(map(tuple, near_duplicate_groups(docs).collect())) == [(2, 0, 2), (3, 2, 3), (3, 2, 3)]
     assert near_duplicate_groups(docs.limit(0)).collect() == []
+
+
+def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    compared, verified = [], near_duplicates._verified
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return verified(pairs, sets, percent)
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
+    template = " ".join(f"menu{i}" for i in range(180))
+    pages = [(i, " ".join([template, *(f"w{i}x{j}" for j in range(20))])) for i in range(400)]
+    got = near_duplicate_groups(spark.createDataFrame(pages, "doc_id long, text string"), 4, 85)
+    assert all(r.component_id == r.doc_id for r in got.collect())
+    assert sum(compared) < 10 * len(pages)
