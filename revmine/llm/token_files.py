@@ -31,7 +31,7 @@ from revmine.llm.storage import attempt_name, new_folder, open_input, open_outpu
 
 SYMBOLS = "".join(chr(b) for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'")
 MANIFEST = "part int, name string, width int, documents long, tokens long"
-READ_ROWS = 2_000
+READ_TOKENS = 1 << 20      # tokens that a reading task hands over at a time
 
 
 class WordEncoder:
@@ -151,9 +151,21 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     return docs.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def runs(offsets: np.ndarray, tokens: int) -> Iterator[tuple[int, int]]:
+    """Cut documents into runs of at most so many tokens; a longer document is a run of its own."""
+    at = 0
+    while at < len(offsets) - 1:
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + tokens, side="right")) - 1)
+        yield at, end
+        at = end
+
+
+def read_token_files(spark: SparkSession, folder: str, batch_tokens: int = READ_TOKENS) -> DataFrame:
     """Read token files back: doc_id, start (tokens of all documents before it),
-    n_tokens, and ids as packed little-endian unsigned 32-bit integers."""
+    n_tokens, and ids as packed little-endian unsigned 32-bit integers.
+
+    Documents are read in batches of about ``batch_tokens`` tokens, however long each is.
+    """
     parts = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").orderBy("part").collect()
     bases = accumulate((p.tokens for p in parts), initial=0)
     listed = [(p.name, p.width, base) for p, base in zip(parts, bases, strict=False)]
@@ -164,15 +176,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                              for end in ("off", "ids"))
             dtype = np.dtype(f"<u{part['width']}")
             tokens = open_input(folder, f"{part['name']}.bin")
-            for at in range(0, len(keys), READ_ROWS):
-                span = offsets[at:at + READ_ROWS + 1]
+            for at, end in runs(offsets, batch_tokens):
+                span = offsets[at:end + 1]
                 tokens.seek(int(span[0]) * dtype.itemsize)
                 ids = np.frombuffer(tokens.read_buffer(int(span[-1] - span[0]) * dtype.itemsize), dtype)
-                cuts = (span - span[0]) * 4
                 packed = pa.Array.from_buffers(pa.large_binary(), len(span) - 1, [
-                    None, pa.py_buffer(cuts.astype("<i8")), pa.py_buffer(ids.astype("<u4"))])
+                    None, pa.py_buffer(((span - span[0]) * 4).astype("<i8")), pa.py_buffer(ids.astype("<u4"))])
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": keys[at:at + READ_ROWS], "start": span[:-1] + part["base"],
+                    "doc_id": keys[at:end], "start": span[:-1] + part["base"],
                     "n_tokens": np.diff(span), "ids": packed.cast(pa.binary())})
 
     files = spark.createDataFrame(listed, "name string, width int, base long")

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from revmine.llm.token_files import corpus_token_files
+from revmine.llm.token_files import corpus_token_files, read_token_files, runs, write_token_files
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +35,16 @@ def test_repeated_ids_and_empty_tables(spark, tokenizer):
     docs = spark.createDataFrame([(1, "b"), (1, "a"), (1, "a")], "doc_id long, text string")
     assert corpus_token_files(spark, docs, tokenizer, 2).count() == 3
     assert corpus_token_files(spark, docs.limit(0), tokenizer, 2).collect() == []
+
+
+def test_documents_longer_than_a_batch(spark, tokenizer, workdir):
+    rows = [(i, "word " * (i * 37 % 500)) for i in range(60)]
+    write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), workdir, tokenizer, 2)
+    whole = {r.doc_id: r for r in read_token_files(spark, workdir).collect()}
+    assert {r.doc_id: r for r in read_token_files(spark, workdir, batch_tokens=100).collect()} == whole
+
+
+def test_runs_cover_all_documents():
+    offsets = np.array([0, 1, 2, 50, 51, 52, 53, 90])
+    assert list(runs(offsets, 3)) == [(0, 2), (2, 3), (3, 6), (6, 7)]
+    assert list(runs(np.array([0]), 3)) == []
