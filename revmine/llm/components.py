@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a table in a shared folder and read it back, so that no later step repeats the work."""
+def stored(df: DataFrame, folder: str, name: str, **options: str) -> DataFrame:
+    """Write a table in a shared folder and read it back, so that no later step repeats the work.
+
+    ``options`` are those of the Parquet writer.
+    """
     path = f"{folder}/{name}-{os.urandom(4).hex()}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -4,12 +4,14 @@ The sort key's splitters are found before any row moves: each pass counts the
 exact bytes and rows below a set of candidate keys in every partition, adds the
 counts up, and places new candidates between the two that enclose each target.
 When every splitter is as near to its target as one row allows, or within the
-tolerance, the rows are exchanged once, into ranges that need no further count.
+tolerance, the rows are exchanged once and sorted. Only the shards' own splitters
+are searched, so their number does not grow with the table; a shard is sorted by
+many tasks, and the counts of rows in each task give every row its slot.
 
 Rows with equal keys are ordered by their place in the input, so a key that
-holds much of the table is cut like any other run of rows. That order is
-repeatable for tables read from files; write other input to a table first.
-Null keys sort first. A table with fewer rows than shards leaves shards empty.
+holds much of the table is cut like any other run of rows. Places are numbered
+once and stored with the rows. Null keys sort first. A table with fewer rows than
+shards leaves shards empty.
 """
 
 from __future__ import annotations
@@ -22,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revmine.llm.components import stored
 from revmine.llm.storage import new_folder
 
 ROW_OVERHEAD = 16          # bytes that a row takes besides its text
-RANGE_BYTES = 32 << 20     # a shard is exchanged and sorted in ranges of about this size
 CANDIDATES = 15            # new candidate keys a splitter and pass
 LOWEST = -(1 << 63)
 
@@ -63,9 +65,8 @@ def _below(sized: DataFrame, candidates: list[int]) -> list[tuple[int, int]]:
     return list(map(tuple, np.cumsum(found, axis=1)[:, :-1].T.tolist()))
 
 
-def find_splitters(sized: DataFrame, ranges: int, total: tuple[int, int],
-                   tolerance: float) -> list[tuple[int, int]]:
-    """The (splitter, rows below it) that cut ``sized`` (key, place, size) into ranges."""
+def find_splitters(sized: DataFrame, ranges: int, total: tuple[int, int], tolerance: float) -> list[int]:
+    """The splitters that cut ``sized`` (key, place, size) into ranges."""
     ends = {0: (0, 0), (1 << 128) - 1: total}  # candidate -> (bytes, rows) below it
     first, last = sized.agg(F.min("key"), F.max("key")).first()
     slack = tolerance * total[0] / ranges
@@ -87,9 +88,21 @@ def find_splitters(sized: DataFrame, ranges: int, total: tuple[int, int],
         for i in range(len(enclosed)):
             at = int(np.searchsorted(sizes, total[0] * (i + 1) / ranges, side="right"))
             enclosed[i] = known[at - 1], known[min(at, len(known) - 1)]
-    return [(k, ends[k][1]) for k in (
-        min(pair, key=lambda k, t=total[0] * (i + 1) / ranges: abs(ends[k][0] - t))
-        for i, pair in enumerate(enclosed))]
+    return [min(pair, key=lambda k, t=total[0] * (i + 1) / ranges: abs(ends[k][0] - t))
+            for i, pair in enumerate(enclosed)]
+
+
+def numbered(placed: DataFrame, folder: str) -> DataFrame:
+    """Sort ``placed`` by key and place, and give every row its ``slot`` in its shard."""
+    rows = stored(placed.repartitionByRange("key", "place").sortWithinPartitions("key", "place")
+                  .select("doc", "size", "shard", F.spark_partition_id().alias("task"),
+                          F.monotonically_increasing_id().alias("row")), folder, "sorted", compression="zstd")
+    counts = rows.groupBy("shard", "task").agg(F.count("*").alias("n"), F.min("row").alias("first"))
+    earlier = Window.partitionBy("shard").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("shard", "task", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("start"))
+    # one row for each sorting task and each border between shards, so small enough to broadcast
+    return (rows.join(F.broadcast(starts), ["shard", "task"])
+            .select("doc", "size", "shard", (F.col("row") + F.col("start")).alias("slot")))
 
 
 def shard_by_bytes(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text",
@@ -99,24 +112,18 @@ def shard_by_bytes(docs: DataFrame, shards: int, key: str = "doc_id", text: str
     Returns ``doc`` (the row as a struct), ``size`` (UTF-8 bytes of its text and
     the row overhead), ``shard`` and ``slot``, its place in the shard from 0.
     """
-    rows = docs.select(
+    folder = new_folder(docs.sparkSession, "shards")
+    rows = stored(docs.select(
         F.struct("*").alias("doc"), F.coalesce(F.col(key).cast("long"), F.lit(LOWEST)).alias("key"),
         F.monotonically_increasing_id().alias("place"),
-        (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_OVERHEAD).cast("long").alias("size"))
-    folder = new_folder(docs.sparkSession, "sizes")
-    rows.select("key", "place", "size").write.parquet(f"{folder}/rows")
-    sized = docs.sparkSession.read.schema("key long, place long, size long").parquet(f"{folder}/rows")
+        (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_OVERHEAD).cast("long").alias("size")),
+        folder, "rows", compression="zstd")
+    sized = rows.select("key", "place", "size")
     total = sized.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    each = max(1, round(total[0] / shards / RANGE_BYTES))
-    found = find_splitters(sized, shards * each, tuple(total), tolerance) if total[1] else []
-    cuts, starts = _packed([k for k, _ in found]), np.array([0, *(n for _, n in found)], np.int64)
-
-    @F.pandas_udf("range int, shard int, first long")
-    def placed(key: pd.Series, place: pd.Series) -> pd.DataFrame:
-        at = np.searchsorted(cuts, _joined(key.to_numpy(), place.to_numpy()), side="right")
-        return pd.DataFrame({"range": at, "shard": at // each, "first": starts[at] - starts[at // each * each]})
-
-    in_range = Window.partitionBy("to.range").orderBy("key", "place")
-    return (rows.withColumn("to", placed("key", "place"))
-            .select("doc", "size", F.col("to.shard").alias("shard"),
-                    (F.col("to.first") + F.row_number().over(in_range) - 1).alias("slot")))
+    cuts = _packed(find_splitters(sized, shards, tuple(total), tolerance) if total[1] else [])
+
+    @F.pandas_udf("int")
+    def shard(key: pd.Series, place: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, _joined(key.to_numpy(), place.to_numpy()), side="right"))
+
+    return numbered(rows.withColumn("shard", shard("key", "place")), folder)

@@ -41,3 +41,12 @@ def test_one_key_and_few_rows(spark, workdir, n):
 
 def test_empty_table(spark):
     assert shard_by_bytes(spark.createDataFrame([], "doc_id long, text string"), 4).collect() == []
+
+
+def test_shards_sorted_by_several_tasks(spark, workdir):
+    rows = [(i % 700, "é" * (i % 90), "x") for i in range(4000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        check(rows, placed(spark, rows, 3, workdir), 3)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
