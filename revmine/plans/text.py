@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import pieces, review_tokens as _tokens, stopword_set, token_counts
 from ..operators.counting import top_k, top_k_per_group
+from ..session import checkpoint_dir
 from ..sources import tables
 
 
@@ -39,9 +40,11 @@ def business_keywords(spark: SparkSession, data_dir: str, n: int = 10, min_busin
     """The ``n`` words of each business's reviews with the highest tf-idf over businesses.
 
     ``tf`` counts a word in the business's reviews; words of fewer than
-    ``min_businesses`` businesses are left out.
+    ``min_businesses`` businesses are left out. The counts are used three times, so
+    they are checkpointed and the text is split only once.
     """
-    counts = token_counts(tables.reviews(spark, data_dir), stopword_scan(spark, data_dir), ("business_id",))
+    checkpoint_dir(spark)
+    counts = token_counts(tables.reviews(spark, data_dir), stopword_scan(spark, data_dir), ("business_id",)).checkpoint()
     spread = counts.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_businesses)
     businesses = counts.agg(F.count_distinct("business_id")).first()[0]
     score = F.round(F.col("n") * F.log(F.lit(businesses) / F.col("df")), 6)
