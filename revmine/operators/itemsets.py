@@ -8,7 +8,8 @@ rows (see :mod:`revmine.operators.baskets`).
 Level-wise mining (Apriori's level order, counted the set-oriented way):
 
 * level 1 counts items and keeps the occurrences of frequent ones;
-* level 2 pairs the frequent items of each basket;
+* level 2 finds the frequent pairs without forming the pairs of the largest baskets
+  (see :func:`frequent_pairs`), then the baskets that hold them;
 * level ``k+1`` joins occurrences of frequent ``k``-itemsets that share their
   basket and all items but the last. Every frequent ``(k+1)``-itemset comes from
   two such itemsets. Of these only sets whose every subset is frequent are counted;
@@ -32,7 +33,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +52,7 @@ HOT_BASKET_ITEMS = 5_000
 TASK_ROWS = 8_000_000   # rows of a chunk that one task mines in memory
 SENT_SETS = 200_000     # candidates that are sent to every task
 MOST_BUCKETS = 1 << 26  # a bitmap of 8 MB
+MOST_LEFT_OUT = 8       # baskets of an item that pairs are first looked for without
 
 
 def _check_support(s: int) -> None:
@@ -182,6 +184,10 @@ def levelwise(items: DataFrame, s: int, *, chunk_sizes: DataFrame | None = None,
             if chunk_sizes is None and candidates is None:
                 # sets with an infrequent subset can't be frequent; placed by itemset, the rest is counted there
                 occ = occ.join(apriori_candidates(level, k - 1), "itemset", "left_semi")
+        elif chunk_sizes is None and candidates is None and n_buckets is None:
+            single = kept.select("basket", F.col("last").alias("item"))
+            pairs = _ckpt(_common_pairs(single, s, hot_basket_items).select("itemset"))
+            occ = holding_baskets(pairs, single).withColumn("last", F.col("itemset")[1])
         else:
             occ = basket_pairs(kept, hot_basket_items)
             if n_buckets is not None and chunk_sizes is None:
@@ -216,17 +222,44 @@ def _frequent_item_pairs(items: DataFrame, s: int, hot_basket_items: int = HOT_B
     return basket_pairs(kept.withColumnRenamed("item", "last"), hot_basket_items)
 
 
+def _common_pairs(items: DataFrame, s: int, hot_basket_items: int = HOT_BASKET_ITEMS) -> DataFrame:
+    """``itemset, support`` of the pairs in at least ``s`` baskets, for stored rows of frequent items.
+
+    Every item first leaves out its ``n`` largest baskets. A frequent pair may lose up to
+    ``n`` common baskets for each of its items, but they are the same ones where both
+    leave them out: in one order of baskets, the largest that the pair shares are among
+    the first to go for either item. So ``s - n`` of them always stay. The few pairs with
+    that many then get their support from the baskets left out.
+    """
+    n = min(s // 2, MOST_LEFT_OUT)
+    sizes = items.groupBy("basket").agg(F.count(F.lit(1)).alias("_size"))
+    largest_first = Window.partitionBy("item").orderBy(F.desc("_size"), "basket")
+    left_out = _ckpt(items.join(sizes, "basket").withColumn("_nth", F.row_number().over(largest_first))
+                     .where(F.col("_nth") <= n).select("basket", "item"))
+    rest = items.join(left_out, ["basket", "item"], "left_anti")
+    found = _ckpt(_count(basket_pairs(rest.withColumnRenamed("item", "last"), hot_basket_items))
+                  .where(F.col("support") >= s - n))
+    a, b = F.col("itemset")[0], F.col("itemset")[1]
+    ends = found.select("itemset", F.explode(F.array(F.struct(a.alias("item"), b.alias("other")),
+                                                     F.struct(b.alias("item"), a.alias("other")))).alias("_end"))
+    more = (ends.select("itemset", "_end.*").join(left_out, "item")
+            .join(items.withColumnRenamed("item", "other"), ["basket", "other"], "left_semi")
+            .select("itemset", "basket").distinct())
+    return (found.union(_count(more)).groupBy("itemset").agg(F.sum("support").alias("support"))
+            .where(F.col("support") >= s))
+
+
 def frequent_pairs(items: DataFrame, s: int, n_buckets: int | None = None) -> DataFrame:
     """Pairs of items contained together in at least ``s`` baskets:
     ``itemset`` (two items ascending) and ``support``.
 
-    With ``n_buckets`` only occurrences in full hash buckets are counted per
-    pair; the result is the same.
+    With ``n_buckets`` all pairs are formed, but only occurrences in full hash buckets
+    are counted per pair; the result is the same.
     """
     _check_support(s)
-    pairs = _frequent_item_pairs(items, s)
-    if n_buckets is not None:
-        pairs = _in_full_buckets(pairs, s, n_buckets)
+    if n_buckets is None:
+        return _common_pairs(_ckpt(prune_baskets(items, s)), s)
+    pairs = _in_full_buckets(_frequent_item_pairs(items, s), s, n_buckets)
     return _count(pairs).where(F.col("support") >= s)
 
 

@@ -191,13 +191,12 @@ def business_reviewer_jaccard(spark: SparkSession, data_dir: str, min_common: in
     """Business pairs sharing at least ``min_common`` reviewers, with the
     Jaccard similarity of their reviewer sets.
 
-    Shared reviewers are pair supports over user baskets, so businesses with
-    fewer than ``min_common`` reviewers are pruned before any pair is formed
-    and the pair step is the miner's (hot-basket-salted) extension join.
+    Shared reviewers are pair supports over user baskets, so the miner's search for
+    frequent pairs finds them. It needn't pair all businesses of the most active users.
     """
     items = basket_items(tables.reviews(spark, data_dir), "user_id", "business_id")
     sizes = items.groupBy("item").agg(F.count(F.lit(1)).alias("n_users"))
-    pairs = I.cooccurring_pairs(items, min_common).where(F.col("support") >= min_common)
+    pairs = I.frequent_pairs(items, min_common).select(F.col("itemset")[0].alias("item_a"), F.col("itemset")[1].alias("item_b"), "support")
     sa = sizes.select(F.col("item").alias("item_a"), F.col("n_users").alias("na"))
     sb = sizes.select(F.col("item").alias("item_b"), F.col("n_users").alias("nb"))
     return (pairs.join(sa, "item_a").join(sb, "item_b")

@@ -1,6 +1,8 @@
 """Frequent-itemset miners against brute force on small random baskets."""
 
 import itertools
+import random
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -220,3 +222,22 @@ def test_pair_buckets_account_for_all_pairs(spark):
     for r in got:
         mine = [k for k in frequent if crc32(k[0].encode()) % 20 == r["bucket"]]
         assert r["n_frequent_pairs"] == len(mine) and r["is_kept"] == (r["n_occurrences"] >= 5)
+
+
+@pytest.mark.parametrize("s", [1, 2, 5, 9])
+def test_pairs_are_exact_without_pairing_the_largest_baskets(spark, monkeypatch, s):
+    rng = random.Random(s)
+    rare = [f"x{n}" for n in range(60)]
+    baskets = {f"u{i}": set(rng.sample("abcdefghij", rng.randrange(1, 6))) for i in range(40)}
+    baskets |= {f"hot{i}": {*"abcdefghij", *rare} for i in range(s // 2)}
+    baskets |= {f"{x} {i}": {x} for x in rare for i in range(s)}
+    formed = []
+
+    def kept(*args):
+        formed.append(basket_pairs(*args))
+        return formed[-1]
+    basket_pairs = I.basket_pairs
+    monkeypatch.setattr(I, "basket_pairs", kept)
+    support = Counter(pair for b in baskets.values() for pair in itertools.combinations(sorted(b), 2))
+    assert rows(I.frequent_pairs(to_items(spark, baskets), s)) == {pair: n for pair, n in support.items() if n >= s}
+    assert sum(df.count() for df in formed) <= 40 * 10
