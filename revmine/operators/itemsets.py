@@ -365,16 +365,27 @@ def drop_one_subsets(itemset: str) -> F.Column:
 
 def counted_candidates(items: DataFrame, s: int) -> DataFrame:
     """Every candidate of three or more items, whose one-smaller subsets are all
-    frequent, with its support: ``itemset, size, support``."""
-    level, k = _ckpt(frequent_pairs(items, s)), 2
+    frequent, with its support: ``itemset, size, support``.
+
+    A basket holds a candidate if it holds the two frequent itemsets that the candidate
+    is made of, so only baskets of frequent itemsets are looked at.
+    """
+    _check_support(s)
+    items = _ckpt(prune_baskets(items, s))
+    level, k = _ckpt(_common_pairs(items, s)), 2
+    occ = _ckpt(holding_baskets(level, items).withColumn("last", F.col("itemset")[1]))
     out = empty_itemsets(items.sparkSession)
     while True:
-        found = _ckpt(itemset_support(apriori_candidates(level, k), items))
-        if found.isEmpty():
+        candidates = _ckpt(apriori_candidates(level, k))
+        if candidates.isEmpty():
             return out
         k += 1
-        out = out.unionByName(found.select("itemset", F.lit(k).alias("size"), "support"))
+        occ = _ckpt(_basket_extensions(occ, k).join(candidates, "itemset", "left_semi"))
+        found = _ckpt(candidates.join(_count(occ), "itemset", "left")
+                      .select("itemset", F.lit(k).alias("size"), F.coalesce("support", F.lit(0)).alias("support")))
+        out = out.unionByName(found)
         level = found.where(F.col("support") >= s)
+        occ = occ.join(level.select("itemset"), "itemset", "left_semi")
 
 
 def merged_chunks(sizes: list[int], s: int) -> list[int]:
