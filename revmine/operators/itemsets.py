@@ -493,14 +493,14 @@ def frequent_itemsets(items: DataFrame, s: int, method: str | None = None,
     """All itemsets with support >= ``s``: ``itemset`` (items ascending in
     code-point order), ``size``, ``support``.
 
-    ``method`` is ``"son"`` (default), ``"levelwise"`` or ``"fpgrowth"`` (Spark ML).
-    All three return the same rows. ``n_buckets`` gives level-wise mining, then the
-    default, a hash-bucket prefilter for pairs, with the same rows.
+    ``method`` is ``"levelwise"`` (default), ``"son"`` or ``"fpgrowth"`` (Spark ML).
+    All three return the same rows. SON is quicker on small tables, but with a low
+    threshold its chunks may call very many sets frequent. ``n_buckets`` gives
+    level-wise mining a hash-bucket prefilter for pairs, with the same rows.
     """
     _check_support(s)
-    method = method or ("levelwise" if n_buckets else "son")
     spark = items.sparkSession
-    if method == "levelwise":
+    if method in (None, "levelwise"):
         return levelwise(items, s, max_size=max_size, n_buckets=n_buckets).itemsets(spark)
     if method == "son":
         return son_itemsets(items, s, n_chunks, max_size)[1]

@@ -241,3 +241,10 @@ def test_pairs_are_exact_without_pairing_the_largest_baskets(spark, monkeypatch,
     support = Counter(pair for b in baskets.values() for pair in itertools.combinations(sorted(b), 2))
     assert rows(I.frequent_pairs(to_items(spark, baskets), s)) == {pair: n for pair, n in support.items() if n >= s}
     assert sum(df.count() for df in formed) <= 40 * 10
+
+
+def test_many_sets_just_below_the_threshold(spark):
+    """Seven baskets share 40 items: half of them hold 2^40 sets that all baskets together don't hold often enough."""
+    items = [f"i{n:02}" for n in range(40)]
+    baskets = {f"u{i}": set(items) for i in range(7)} | {f"{x} alone": {x} for x in items}
+    assert rows(I.frequent_itemsets(to_items(spark, baskets), 8)) == {(x,): 8 for x in items}
