@@ -55,28 +55,35 @@ def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
 def nearby_competitors(spark: SparkSession, data_dir: str, radius: float = 2.0) -> DataFrame:
     """Every open business's mean stars beside those of its competitors.
 
-    Competitors share a category and lie within ``radius`` km. Space is cut into cubes as
-    wide as the radius, so a competitor is in the same cube or one next to it, at the
-    poles and the date line too; cube and category are the join's keys.
+    Competitors share a category and lie within ``radius`` km. Space is cut into cubes
+    twice as wide as the radius. A business is in one, and is looked for from the eight at
+    most that lie within the radius, at the poles and the date line too; cube and category
+    are the join's keys. Two businesses
+    count in the first category they share, so each task adds up competitors as it finds
+    them and pairs are never stored.
     """
     places = (dedup_businesses(tables.businesses(spark, data_dir))
               .where("is_open = 1 and latitude between -90 and 90 and longitude between -180 and 180")
               .select("business_id", "latitude", "longitude", "categories"))
     lat, lon = F.radians("latitude"), F.radians("longitude")
     side = 2 * math.sin(min(radius / EARTH_KM, math.pi) / 2) * 1.001 or 1e-9  # a chord, in units of the earth's radius
-    cube = [F.floor(x / side) for x in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
-    here = places.select("*", *(c.alias(name) for c, name in zip(cube, "xyz", strict=True)),
-                         F.explode(F.array_distinct(category_pieces("categories"))).alias("category")).where("category <> ''")
-    near = here
-    for name in "xyz":
-        near = near.withColumn(name, F.explode(F.array(*(F.col(name) + step for step in (-1, 0, 1)))))
-    other = near.select("x", "y", "z", "category", F.col("business_id").alias("other"),
-                        F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    pairs = (here.join(other, ["x", "y", "z", "category"]).where("business_id <> other")
-             .where(distance_km("latitude", "longitude", "lat", "lon") <= radius).select("business_id", "other").distinct())
+    place = [x / side for x in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
     stars = tables.reviews(spark, data_dir).groupBy("business_id").agg(F.sum("stars").alias("sum"), F.count("stars").alias("n"))
-    rivals = (pairs.join(stars.toDF("other", "sum", "n"), "other", "left").groupBy("business_id")
-              .agg(F.count(F.lit(1)).alias("n_competitors"), (F.sum("sum") / F.nullif(F.sum("n"), F.lit(0))).alias("competitor_avg_stars")))
+    here = (places.withColumn("all", F.array_sort(F.array_distinct(category_pieces("categories"))))
+            .select("*", *(c.alias(name) for c, name in zip(place, "xyz", strict=True)), F.explode("all").alias("category"))
+            .where("category <> ''"))
+    near = here.join(stars, "business_id", "left")
+    for name in "xyz":
+        near = near.withColumn(name, F.explode(F.array_distinct(F.array(*(F.floor((F.col(name) + step) / 2) for step in (-1, 1))))))
+        here = here.withColumn(name, F.floor(F.col(name) / 2))
+    other = near.select("x", "y", "z", "category", F.col("business_id").alias("other"), F.col("all").alias("theirs"),
+                        F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "sum", "n")
+    # the neighbouring cubes make many rows of a small table, so it mustn't be sent to every task
+    pairs = (here.join(other.hint("merge"), ["x", "y", "z", "category"]).where("business_id <> other")
+             .where(distance_km("latitude", "longitude", "lat", "lon") <= radius)
+             .where("array_min(filter(array_intersect(all, theirs), c -> c <> '')) = category"))
+    rivals = pairs.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_competitors"),
+                                              (F.sum("sum") / F.nullif(F.sum("n"), F.lit(0))).alias("competitor_avg_stars"))
     return (places.select("business_id").join(stars, "business_id", "left").join(rivals, "business_id", "left")
             .select("business_id", F.coalesce("n_competitors", F.lit(0)).alias("n_competitors"),
                     (F.col("sum") / F.nullif(F.col("n"), F.lit(0))).alias("avg_stars"), "competitor_avg_stars"))
