@@ -34,3 +34,11 @@ def test_sequences_equal_a_full_search(spark, workdir, s):
                 want[order] = n
     got = mining.frequent_review_sequences(spark, workdir, s).collect()
     assert {tuple(r.sequence): r.support for r in got} == want and all(r.size == len(r.sequence) for r in got)
+
+
+def test_many_businesses_on_one_day(spark, workdir):
+    """Forty businesses of one day have no order among them, only before the one of the next day."""
+    rows = [(f"u{u}", f"b{b:02}", "2018-01-01") for u in range(8) for b in range(40)] + [(f"u{u}", "z", "2018-01-02") for u in range(8)]
+    write_tables(spark, workdir, reviews=spark.createDataFrame(rows, "user_id string, business_id string, date string"))
+    got = mining.frequent_review_sequences(spark, workdir, 8).collect()
+    assert {(*r.sequence, r.support) for r in got} == {(f"b{b:02}", "z", 8) for b in range(40)} and len(got) == 40
