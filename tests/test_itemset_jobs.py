@@ -11,6 +11,7 @@ from .conftest import write_tables
     mining.closed_frequent_business_sets,
     mining.business_recommendations,
     mining.business_association_rules,
+    mining.maximal_frequent_business_sets,
 ])
 def test_no_task_holds_a_chunk_of_baskets_in_python(spark, workdir, job):
     lines = [(u * 3 + b, f"u{u},b{b}") for u in range(9) for b in range(3) if u + b < 10]
