@@ -31,6 +31,7 @@ parallel FP-growth instead.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,6 +54,7 @@ TASK_ROWS = 8_000_000   # rows of a chunk that one task mines in memory
 SENT_SETS = 200_000     # candidates that are sent to every task
 MOST_BUCKETS = 1 << 26  # a bitmap of 8 MB
 MOST_LEFT_OUT = 8       # baskets of an item that pairs are first looked for without
+PLACED_PAIRS = 1_000_000  # pair occurrences that one task forms and counts
 
 
 def _check_support(s: int) -> None:
@@ -102,6 +104,27 @@ def basket_pairs(occ: DataFrame, hot_basket_items: int = HOT_BASKET_ITEMS) -> Da
             .select(*cols, F.array("_a", "last").alias("itemset"), "last"))
 
 
+def placed_pairs(rows: DataFrame, pairs_per_task: int = PLACED_PAIRS) -> DataFrame:
+    """``block, a, b``: all pairs of items within each basket, every pair of items in one partition.
+
+    ``rows`` has distinct ``basket, item`` and may have more columns; ``a`` and ``b`` are
+    structs of all but the basket. Items are dealt into groups, and a block holds the pairs
+    of two groups. It is sent what each basket has in these groups and forms the pairs
+    itself. So pairs are never shuffled if they are counted by ``block`` and items.
+    """
+    rows = _ckpt(rows)
+    pairs = rows.groupBy("basket").agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.expr("n * (n - 1D) / 2"))).first()[0]
+    n = max(1, math.ceil(math.sqrt((pairs or 0) / pairs_per_task)))
+    parts = (rows.groupBy("basket", F.pmod(F.xxhash64("item"), F.lit(n)).cast("int").alias("_group"))
+             .agg(F.collect_list(F.struct("item", *[c for c in rows.columns if c not in ("basket", "item")])).alias("_part")))
+    left = parts.select("basket", F.col("_group").alias("_i"), F.col("_part").alias("_left"))
+    right = parts.select("basket", F.col("_group").alias("_j"), F.col("_part").alias("_right"))
+    blocks = (left.join(right, "basket").where(F.array_min("_left") < F.array_max("_right"))
+              .select((F.col("_i") * n + F.col("_j")).alias("block"), "_left", "_right"))
+    return (place_by_rule(blocks, n * n, "block").select("block", F.explode("_left").alias("a"), "_right")
+            .select("block", "a", F.explode("_right").alias("b")).where(F.col("a") < F.col("b")))
+
+
 def _basket_extensions(occ: DataFrame, k: int) -> DataFrame:
     """Occurrences of ``k``-itemsets from two of size ``k-1`` that differ in their last item."""
     occ = occ.withColumn("_prefix", F.slice("itemset", 1, k - 2))

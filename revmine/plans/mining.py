@@ -208,20 +208,18 @@ def business_reviewer_jaccard(spark: SparkSession, data_dir: str, min_common: in
 def reviewer_overlap_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair of businesses and year: users who by then reviewed both, the new ones and all so far.
 
-    A user joins a pair in the year of their first review of the second business. The
-    pairs of one user are formed as the miner forms those of a basket, so a user
-    with very many businesses is shared by many tasks.
+    A user joins a pair in the year of their first review of the second business. Pairs
+    grow with the square of a user's reviews, so they are counted where they are formed.
     """
     r = tables.reviews(spark, data_dir)
     first = (r.select("user_id", "business_id", F.year(dates.review_time("date")).alias("year")).where("year is not null")
              .groupBy("user_id", "business_id").agg(F.min("year").alias("year")))
-    visits = first.select(F.col("user_id").alias("basket"), F.struct("business_id", "year").alias("last"))
-    a, b = F.col("itemset")[0], F.col("itemset")[1]
-    gains = (I.basket_pairs(visits).groupBy(a.business_id.alias("business_a"), b.business_id.alias("business_b"),
-                                            F.greatest(a.year, b.year).alias("year"))
+    pairs = I.placed_pairs(first.select(F.col("user_id").alias("basket"), F.col("business_id").alias("item"), "year"))
+    gains = (pairs.groupBy("block", F.col("a.item").alias("business_a"), F.col("b.item").alias("business_b"),
+                           F.greatest("a.year", "b.year").alias("year"))
              .agg(F.count(F.lit(1)).alias("n_new")))
-    so_far = Window.partitionBy("business_a", "business_b").orderBy("year")
-    return gains.withColumn("n_common", F.sum("n_new").over(so_far))
+    so_far = Window.partitionBy("business_a", "business_b", "block").orderBy("year")
+    return gains.withColumn("n_common", F.sum("n_new").over(so_far)).drop("block")
 
 
 def frequent_review_sequences(spark: SparkSession, data_dir: str, s: int = 8) -> DataFrame:
