@@ -68,7 +68,7 @@ def _ckpt(df: DataFrame) -> DataFrame:
 
 
 def empty_itemsets(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], ITEMSET_SCHEMA)
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in ITEMSET_SCHEMA])
 
 
 @dataclass

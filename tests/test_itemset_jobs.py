@@ -25,6 +25,12 @@ def test_no_task_holds_a_chunk_of_baskets_in_python(spark, workdir, job):
     found.collect()
 
 
+def test_an_empty_result_starts_no_python_worker(spark):
+    none = I.empty_itemsets(spark)
+    assert none.schema == I.ITEMSET_SCHEMA and none.count() == 0
+    assert "RDD" not in none._jdf.queryExecution().toString()
+
+
 def test_overlaps_are_counted_where_pairs_are_formed(spark, workdir):
     visits = [("u1", f"b{n}", f"201{n % 5}-03-01") for n in range(9)] + [("u2", "b3", "2012-01-01"), ("u2", "b7", "2015-01-01")]
     write_tables(spark, workdir, reviews=spark.createDataFrame(visits, "user_id string, business_id string, date string"))
